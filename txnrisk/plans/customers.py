@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import customers, features
+from txnrisk.plans import reference_sql
 from txnrisk.schemas import TRANSACTION_COLUMNS
 from txnrisk.sources import tables
 
@@ -62,3 +63,71 @@ def amount_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_columns(df: DataFrame) -> DataFrame:
     return df.select(*TRANSACTION_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL for the jobs above (tables registered as views).
+
+_Q = reference_sql
+_DAY_US = 86400000000
+
+PARSE_TRANSACTION_TIMES_SQL = f"SELECT TransactionId, TransactionStartTime, event_time FROM {_Q.TIMED_TRANSACTIONS_SQL}"
+
+SNAPSHOT_DATE_SQL = f"""
+SELECT max(event_time) AS latest_event_time, max(event_time) + INTERVAL 1 DAY AS snapshot_time
+FROM {_Q.TIMED_TRANSACTIONS_SQL}"""
+
+RFM_SQL = f"""
+WITH t AS {_Q.TIMED_TRANSACTIONS_SQL},
+snap AS (SELECT max(event_time) + INTERVAL 1 DAY AS s FROM t)
+SELECT CustomerId, CAST(floor((epoch_us(s) - epoch_us(max(event_time))) / {_DAY_US}) AS BIGINT) AS Recency,
+       CAST(count(*) AS BIGINT) AS Frequency, CAST(coalesce(sum(Value), 0) AS DOUBLE) AS Monetary
+FROM t, snap WHERE CustomerId IS NOT NULL GROUP BY CustomerId, s"""
+
+CUSTOMER_AGGREGATES_SQL = f"""
+SELECT CustomerId, CAST(coalesce(sum(Amount), 0) AS DOUBLE) AS total_transaction_amount,
+       avg(Amount) AS avg_transaction_amount, CAST(count(Amount) AS BIGINT) AS transaction_count,
+       coalesce(stddev_samp(Amount), 0) AS std_transaction_amount
+FROM {_Q.DISTINCT_TRANSACTIONS_SQL} WHERE CustomerId IS NOT NULL GROUP BY CustomerId"""
+
+CUSTOMER_RISK_PROFILE_SQL = f"""
+WITH t AS {_Q.TIMED_TRANSACTIONS_SQL},
+snap AS (SELECT max(event_time) + INTERVAL 1 DAY AS s FROM t)
+SELECT CustomerId, CAST(floor((epoch_us(s) - epoch_us(max(event_time))) / {_DAY_US}) AS BIGINT) AS Recency,
+       CAST(count(*) AS BIGINT) AS Frequency, CAST(coalesce(sum(Value), 0) AS DOUBLE) AS Monetary,
+       CAST(coalesce(sum(Amount), 0) AS DOUBLE) AS total_amount, avg(Amount) AS avg_amount,
+       coalesce(stddev_samp(Amount), 0) AS std_amount, CAST(count_if(FraudResult = 1) AS BIGINT) AS frauds,
+       min(event_time) AS first_seen, max(event_time) AS last_seen, CAST(count(DISTINCT AccountId) AS BIGINT) AS accounts
+FROM t, snap WHERE CustomerId IS NOT NULL GROUP BY CustomerId, s"""
+
+CUSTOMER_TIME_HABITS_SQL = f"""
+WITH t AS (SELECT CustomerId, hour(event_time) AS h FROM {_Q.TIMED_TRANSACTIONS_SQL}
+           WHERE CustomerId IS NOT NULL AND event_time IS NOT NULL),
+modal AS (SELECT CustomerId, first(h ORDER BY n DESC, h) AS modal_hour
+          FROM (SELECT CustomerId, h, count(*) AS n FROM t GROUP BY CustomerId, h) GROUP BY CustomerId)
+SELECT CustomerId, CAST(count(*) AS BIGINT) AS timed_transactions, avg(h) AS mean_hour,
+       CAST(any_value(modal_hour) AS INTEGER) AS modal_hour, count_if(h < 6 OR h >= 20) / count(*) AS off_hour_share,
+       CAST(count_if(h <= 5) AS BIGINT) AS night_transactions
+FROM t JOIN modal USING (CustomerId) GROUP BY CustomerId"""
+
+TIME_FEATURES_SQL = f"""
+SELECT TransactionId, CAST(hour(event_time) AS BIGINT) AS transaction_hour, CAST(day(event_time) AS BIGINT) AS transaction_day,
+       CAST(month(event_time) AS BIGINT) AS transaction_month, CAST(year(event_time) AS BIGINT) AS transaction_year
+FROM {_Q.TIMED_TRANSACTIONS_SQL}"""
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT TransactionId, CAST(isodow(event_time) AS INTEGER) AS day_of_week,
+       CASE WHEN hour(event_time) <= 5 THEN 'night' WHEN hour(event_time) <= 9 THEN 'morning'
+            WHEN hour(event_time) <= 17 THEN 'business' WHEN hour(event_time) <= 20 THEN 'evening'
+            WHEN hour(event_time) <= 23 THEN 'late' END AS hour_band,
+       CASE WHEN event_time IS NOT NULL THEN hour(event_time) < 6 OR hour(event_time) >= 20 END AS off_hour
+FROM {_Q.TIMED_TRANSACTIONS_SQL}"""
+
+AMOUNT_TRANSFORMS_SQL = f"""
+WITH t AS {_Q.DISTINCT_TRANSACTIONS_SQL},
+q AS (SELECT quantile_cont(Amount, 0.25) AS q1, quantile_cont(Amount, 0.5) AS med, quantile_cont(Amount, 0.75) AS q3
+      FROM t WHERE Amount IS NOT NULL)
+SELECT TransactionId, sign(Amount) * ln(1 + abs(Amount)) AS signed_log,
+       CASE WHEN q3 = q1 THEN Amount - med ELSE (Amount - med) / (q3 - q1) END AS robust,
+       least(greatest(Amount, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) AS capped
+FROM t, q"""
