@@ -48,3 +48,36 @@ CASES = [
 def test_report_matches_reference_sql(spark, data_root, folder, name, job, sql, key, ordered):
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), data_dir, sql, key=key, ordered=ordered, rel=1e-7, abs_tol=1e-9)
+
+
+from txnrisk.plans import evaluation as EV
+from txnrisk.plans import features as FE
+
+MODEL_CASES = [
+    ("impute_median", FE.impute_median, FE.IMPUTE_MEDIAN_SQL, ["TransactionId"], False),
+    ("impute_mode", FE.impute_mode, FE.IMPUTE_MODE_SQL, ["TransactionId"], False),
+    ("standard_scale", FE.standard_scale, FE.STANDARD_SCALE_SQL, ["TransactionId"], False),
+    ("one_hot_vocabulary", FE.one_hot_vocabulary, FE.ONE_HOT_VOCABULARY_SQL, ["feature", "value"], False),
+    ("export_feature_matrix", FE.export_feature_matrix, FE.EXPORT_FEATURE_MATRIX_SQL, ["TransactionId", "feature"], False),
+    ("woe_table", FE.woe_table, FE.WOE_TABLE_SQL, ["feature", "value"], False),
+    ("iv_report", FE.iv_report, FE.IV_REPORT_SQL, ["Feature"], False),
+    ("fraud_iv_report", FE.fraud_iv_report, FE.FRAUD_IV_REPORT_SQL, None, True),
+    ("provider_fraud_profile", FE.provider_fraud_profile, FE.PROVIDER_FRAUD_PROFILE_SQL, ["ProviderId"], False),
+    ("woe_encode", FE.woe_encode, FE.WOE_ENCODE_SQL, ["TransactionId"], False),
+    ("label_distribution", FE.label_distribution, FE.LABEL_DISTRIBUTION_SQL, None, True),
+    ("processed_table", FE.processed_table, FE.PROCESSED_TABLE_SQL, None, False),
+    ("reload_customer_features", FE.reload_customer_features, FE.RELOAD_CUSTOMER_FEATURES_SQL, ["TransactionId"], False),
+    ("classification_metrics", EV.classification_metrics, EV.CLASSIFICATION_METRICS_SQL, ["model_name"], False),
+    ("roc_auc", EV.roc_auc, EV.ROC_AUC_SQL, ["model_name"], False),
+    ("model_leaderboard", EV.model_leaderboard, EV.MODEL_LEADERBOARD_SQL, ["model_name"], False),
+    ("monthly_backtest", EV.monthly_backtest, EV.MONTHLY_BACKTEST_SQL, ["model_name", "month"], False),
+    ("score_stability", EV.score_stability, EV.SCORE_STABILITY_SQL, ["model_name"], False),
+    ("population_stability_index", EV.population_stability_index, EV.POPULATION_STABILITY_INDEX_SQL, ["measure"], False),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql,key,ordered", MODEL_CASES, ids=[c[0] for c in MODEL_CASES])
+def test_model_job_matches_reference_sql(spark, data_root, folder, name, job, sql, key, ordered):
+    data_dir = os.path.join(data_root, folder)
+    assert_same(job(spark, data_dir), data_dir, sql, key=key, ordered=ordered, rel=1e-7, abs_tol=1e-9)
