@@ -14,51 +14,57 @@ from txnrisk.schemas import TRANSACTION_COLUMNS
 from txnrisk.sources import tables
 
 
-def timed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+RFM_INPUT = ["CustomerId", "Value"]
+PROFILE_INPUT = ["CustomerId", "Value", "Amount", "FraudResult", "AccountId"]
+
+
+def distinct(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return tables.distinct_transactions(tables.transactions(spark, data_dir), columns)
+
+
+def timed_transactions(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Distinct transactions with ``event_time`` and ``event_hour`` parsed from the start-time text."""
-    return customers.with_event_time(tables.distinct_transactions(tables.transactions(spark, data_dir)))
+    if columns is not None:
+        columns = [*columns, "TransactionStartTime"]
+    return customers.with_event_time(distinct(spark, data_dir, columns))
 
 
 def parse_transaction_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timed_transactions(spark, data_dir).select("TransactionId", "TransactionStartTime", "event_time")
+    return timed_transactions(spark, data_dir, []).select("TransactionId", "TransactionStartTime", "event_time")
 
 
 def snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.snapshot(timed_transactions(spark, data_dir))
+    return customers.snapshot(timed_transactions(spark, data_dir, []))
 
 
 def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.rfm(timed_transactions(spark, data_dir))
+    return customers.rfm(timed_transactions(spark, data_dir, RFM_INPUT))
 
 
 def customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = tables.distinct_transactions(tables.transactions(spark, data_dir))
-    return customers.amount_aggregates(distinct)
+    return customers.amount_aggregates(distinct(spark, data_dir, ["CustomerId", "Amount"]))
 
 
 def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.risk_profile(timed_transactions(spark, data_dir))
+    return customers.risk_profile(timed_transactions(spark, data_dir, PROFILE_INPUT))
 
 
 def customer_time_habits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.time_habits(timed_transactions(spark, data_dir))
+    return customers.time_habits(timed_transactions(spark, data_dir, ["CustomerId"]))
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = tables.distinct_transactions(tables.transactions(spark, data_dir))
-    return features.time_features(distinct).select(
+    return features.time_features(distinct(spark, data_dir, ["TransactionStartTime"])).select(
         "TransactionId", "transaction_hour", "transaction_day", "transaction_month", "transaction_year"
     )
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = tables.distinct_transactions(tables.transactions(spark, data_dir))
-    return features.calendar_features(distinct).select("TransactionId", "day_of_week", "hour_band", "off_hour")
+    return features.calendar_features(distinct(spark, data_dir, ["TransactionStartTime"])).select("TransactionId", "day_of_week", "hour_band", "off_hour")
 
 
 def amount_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = tables.distinct_transactions(tables.transactions(spark, data_dir))
-    return features.amount_transforms(distinct, "Amount").select("TransactionId", "signed_log", "robust", "capped")
+    return features.amount_transforms(distinct(spark, data_dir, ["Amount"]), "Amount").select("TransactionId", "signed_log", "robust", "capped")
 
 
 def source_columns(df: DataFrame) -> DataFrame:

@@ -87,7 +87,9 @@ def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of Amount and Value between the earlier and the later period, on baseline decile bins."""
-    timed = with_event_time(tables.distinct_transactions(tables.transactions(spark, data_dir)))
+    timed = with_event_time(
+        tables.distinct_transactions(tables.transactions(spark, data_dir), ["Amount", "Value", "TransactionStartTime"])
+    )
     cutoff = times.utc_instant(PERIOD_CUTOFF)
     tagged = timed.where(F.col("event_time").isNotNull()).withColumn(
         "_period", F.when(F.col("event_time") < cutoff, "baseline").otherwise("current")

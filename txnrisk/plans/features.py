@@ -28,6 +28,11 @@ PERIOD_CUTOFF = dt.datetime(2026, 1, 15, tzinfo=dt.timezone.utc)
 
 WOE_ENCODED = ["ProviderId", "ProductId", "ProductCategory", "ChannelId", "PricingStrategy"]
 
+PROCESSED_INPUT = [
+    "CustomerId", "CurrencyCode", "CountryCode", "ProviderId", "ProductId", "ProductCategory", "ChannelId", "Amount",
+    "Value", "PricingStrategy", "FraudResult", "TransactionStartTime",
+]
+
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.prepared_rows(spark, data_dir)
@@ -105,13 +110,13 @@ def iv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_iv_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = tables.distinct_transactions(tables.transactions(spark, data_dir))
+    distinct = tables.distinct_transactions(tables.transactions(spark, data_dir), CATEGORICAL_FEATURES + ["FraudResult"])
     iv = evidence.information_value(distinct, CATEGORICAL_FEATURES, "FraudResult", single_class_zero=False)
     return iv.orderBy(F.desc("IV"), "Feature").select("Feature", "IV", "values")
 
 
 def provider_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = tables.distinct_transactions(tables.transactions(spark, data_dir))
+    distinct = tables.distinct_transactions(tables.transactions(spark, data_dir), ["ProviderId", "FraudResult", "Value"])
     return evidence.group_fraud_profile(distinct, "ProviderId", "FraudResult", "Value")
 
 
@@ -131,7 +136,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unscaled training input: time features and fitted customer aggregates, identifiers dropped; written."""
-    distinct = tables.distinct_transactions(tables.transactions(spark, data_dir))
+    distinct = tables.distinct_transactions(tables.transactions(spark, data_dir), PROCESSED_INPUT)
     aggregates = CustomerAggregates.fit(distinct)
     timed = features.time_features(distinct)
     out = aggregates.transform(timed).select(
@@ -147,7 +152,9 @@ def processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit customer aggregates on the earlier period, save, reload, and attach to later transactions."""
-    timed = with_event_time(tables.distinct_transactions(tables.transactions(spark, data_dir)))
+    timed = with_event_time(tables.distinct_transactions(
+        tables.transactions(spark, data_dir), ["CustomerId", "Amount", "TransactionStartTime"]
+    ))
     cutoff = times.utc_instant(PERIOD_CUTOFF)
     fit_rows = timed.where(F.col("event_time") < cutoff)
     apply_rows = timed.where(F.col("event_time") >= cutoff)

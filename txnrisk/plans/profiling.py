@@ -25,8 +25,8 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.transactions(spark, data_dir)
 
 
-def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.distinct_transactions(_stored(spark, data_dir))
+def _distinct(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return tables.distinct_transactions(_stored(spark, data_dir), columns)
 
 
 def _with_hour(df: DataFrame) -> DataFrame:
@@ -83,35 +83,35 @@ def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.class_imbalance(_distinct(spark, data_dir), "FraudResult")
+    return profile.class_imbalance(_distinct(spark, data_dir, ["FraudResult"]), "FraudResult")
 
 
 def fraud_rate_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.rate_by_quartile(_distinct(spark, data_dir), "Amount", "FraudResult")
+    return profile.rate_by_quartile(_distinct(spark, data_dir, ["Amount", "FraudResult"]), "Amount", "FraudResult")
 
 
 def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.collinear_pairs(_distinct(spark, data_dir), NUMERIC_COLUMNS, 0.9)
+    return profile.collinear_pairs(_distinct(spark, data_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS, 0.9)
 
 
 def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.outlier_counts(_distinct(spark, data_dir), MEASURES)
+    return profile.outlier_counts(_distinct(spark, data_dir, MEASURES), MEASURES)
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.category_shares(_distinct(spark, data_dir), ["ProductCategory", "ChannelId"], 5)
+    return profile.category_shares(_distinct(spark, data_dir, ["ProductCategory", "ChannelId"]), ["ProductCategory", "ChannelId"], 5)
 
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.concentration(_distinct(spark, data_dir), "CustomerId", heavy=100)
+    return customers.concentration(_distinct(spark, data_dir, ["CustomerId"]), "CustomerId", heavy=100)
 
 
 def daypart_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.daypart_shares(_with_hour(_distinct(spark, data_dir)))
+    return profile.daypart_shares(_with_hour(_distinct(spark, data_dir, ["TransactionStartTime"])))
 
 
 def off_hour_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.off_hour_share(_with_hour(_distinct(spark, data_dir)))
+    return profile.off_hour_share(_with_hour(_distinct(spark, data_dir, ["TransactionStartTime"])))
 
 
 def feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +120,12 @@ def feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_gini(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.feature_gini(_distinct(spark, data_dir), MEASURES, "FraudResult")
+    return profile.feature_gini(_distinct(spark, data_dir, MEASURES + ["FraudResult"]), MEASURES, "FraudResult")
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     probs = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
-    return sketch_quantiles(_distinct(spark, data_dir), AMOUNTS, probs)
+    return sketch_quantiles(_distinct(spark, data_dir, AMOUNTS), AMOUNTS, probs)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

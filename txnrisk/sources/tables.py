@@ -49,14 +49,19 @@ def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "risk_scores", RISK_SCORE_SCHEMA)
 
 
-def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Drop repeated deliveries.
+def distinct_by_key(df: DataFrame, key: str, columns=None) -> DataFrame:
+    """Drop repeated deliveries, keeping ``key`` and ``columns`` (all columns when None).
 
-    Repeats of a key are exact copies, so keeping any one of them is exact. The
-    shuffle is on the key itself, which is near-unique and therefore never skewed.
+    Repeats of a key are exact copies, so a row-level DISTINCT over the key and
+    any other columns equals deduplication by key. It plans as a hash aggregate
+    (no sort), reads only the listed columns, and shuffles on a near-unique key
+    hash, which is never skewed.
     """
-    return df.dropDuplicates([key])
+    if columns is None:
+        return df.distinct()
+    wanted = [key] + [c for c in dict.fromkeys(columns) if c != key]
+    return df.select(*wanted).distinct()
 
 
-def distinct_transactions(df: DataFrame) -> DataFrame:
-    return distinct_by_key(df, "TransactionId")
+def distinct_transactions(df: DataFrame, columns=None) -> DataFrame:
+    return distinct_by_key(df, "TransactionId", columns)
