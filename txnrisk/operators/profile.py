@@ -31,8 +31,12 @@ def _column_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
 
 
 def preview(df: DataFrame, key: str = "TransactionId", n: int = 5) -> DataFrame:
-    """The ``n`` distinct rows with the smallest key (text order), all columns as stored."""
-    return df.dropDuplicates([key]).orderBy(key).limit(n)
+    """The ``n`` distinct rows with the smallest key (text order), all columns as stored.
+
+    Repeated deliveries are exact copies, so a row-level DISTINCT removes them;
+    the ordered limit then runs as a per-partition top-n and a small merge.
+    """
+    return df.distinct().orderBy(key).limit(n)
 
 
 def table_overview(df: DataFrame) -> DataFrame:
