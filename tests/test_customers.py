@@ -9,7 +9,8 @@ def _rfm_rows(spark, rows, schema):
     return {r.CustomerId: r for r in customers.rfm(df).collect()}
 
 
-def test_reference_rfm_fixture(spark):
+def test_rfm_of_three_transactions(spark):
+    # Made-up transactions of two customers.
     rows = [("C1", 1, 100, "2025-01-01"), ("C1", 2, 200, "2025-01-05"), ("C2", 3, 300, "2025-01-06")]
     out = _rfm_rows(spark, rows, "CustomerId string, TransactionId long, Value long, TransactionStartTime string")
     assert set(out) == {"C1", "C2"}
@@ -17,6 +18,7 @@ def test_reference_rfm_fixture(spark):
     assert (out["C2"].Recency, out["C2"].Frequency, out["C2"].Monetary) == (1, 1, 300.0)
 
 
+# Made-up transactions: a refund, a customer without amounts and a row without a customer.
 EDGE_ROWS = [
     ("C1", "T1", 100.0, 100.0, "2025-01-01 10:00:00"),
     ("C1", "T2", -50.0, 50.0, "2025-01-05 23:00:00"),

@@ -17,7 +17,7 @@ def test_empty_column_is_described_with_nulls(spark):
     assert r["count"] == 0 and r.mean is None and r.q50 is None
 
 
-def test_histogram_fixture(spark):
+def test_histogram_of_four_values(spark):
     rows = profile.histogram(_values(spark, [1.0, 2.0, 3.0, 10.0]), ["x"]).orderBy("bin").collect()
     assert [(r.lower, r.upper, r["count"]) for r in rows] == [(1.0, 4.0, 3), (4.0, 7.0, 0), (7.0, 10.0, 1)]
 
@@ -32,7 +32,7 @@ def test_box_fences(spark):
     assert (r.lower_fence, r.upper_fence, r.lower_whisker, r.upper_whisker, r.outliers) == (-2.75, 9.25, 1.0, 3.0, 1)
 
 
-def test_correlation_fixture_and_constant(spark):
+def test_correlation_with_gaps_and_constant(spark):
     df = spark.createDataFrame([(1.0, 1.0, 2.0), (2.0, 5.0, 2.0), (4.0, 4.0, 2.0), (None, 9.0, 2.0), (7.0, None, 2.0)],
                                "a double, b double, c double")
     r = {(x.col_a, x.col_b): x.r for x in profile.correlations(df, ["a", "b", "c"]).collect()}

@@ -243,38 +243,40 @@ def correlations(df: DataFrame, columns: Sequence[str], ordered: bool = True) ->
     """Pearson correlation per column pair over rows where both are present.
 
     NULL, never an error, when fewer than two such rows exist or either side is
-    constant on them. All pairs are computed in a single aggregate.
+    constant on them. Each row is expanded into one (pair, x, y) cell per
+    unordered pair and aggregated by pair, so the aggregate stays small however
+    many columns are compared.
     """
-    pairs = _pairs(columns, ordered)
-    unique = sorted({tuple(sorted((a, b), key=columns.index)) for a, b in pairs}, key=lambda p: (columns.index(p[0]), columns.index(p[1])))
-    aggs = []
-    for i, (a, b) in enumerate(unique):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.regr_count(xb, xa).alias(f"_n{i}"),
-            F.regr_sxy(xb, xa).alias(f"_sxy{i}"),
-            F.regr_sxx(xb, xa).alias(f"_sxx{i}"),
-            F.regr_syy(xb, xa).alias(f"_syy{i}"),
-            F.min(F.when(both, xa)).alias(f"_mina{i}"),
-            F.max(F.when(both, xa)).alias(f"_maxa{i}"),
-            F.min(F.when(both, xb)).alias(f"_minb{i}"),
-            F.max(F.when(both, xb)).alias(f"_maxb{i}"),
-        ]
-    stats = df.agg(*aggs)
-    index = {p: i for i, p in enumerate(unique)}
-    cells = []
-    for a, b in pairs:
-        i = index[tuple(sorted((a, b), key=columns.index))]
-        defined = (
-            (F.col(f"_n{i}") >= 2)
-            & (F.col(f"_mina{i}") < F.col(f"_maxa{i}"))
-            & (F.col(f"_minb{i}") < F.col(f"_maxb{i}"))
+    columns = list(columns)
+    unique = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    cells = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                for i, (a, b) in enumerate(unique)
+            ]
         )
-        r = F.when(defined, F.col(f"_sxy{i}") / F.sqrt(F.col(f"_sxx{i}") * F.col(f"_syy{i}")))
-        r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    return stats.select(F.inline(F.array(*cells)))
+    )
+    present = df.select(cells.alias("_c")).select("_c.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = present.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.regr_sxy("y", "x").alias("_sxy"),
+        F.regr_sxx("y", "x").alias("_sxx"),
+        F.regr_syy("y", "x").alias("_syy"),
+        (F.min("x") < F.max("x")).alias("_vx"),
+        (F.min("y") < F.max("y")).alias("_vy"),
+    )
+    defined = (F.col("_n") >= 2) & F.col("_vx") & F.col("_vy")
+    r = F.when(defined, F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")))
+    r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    values = stats.select("pair", r.alias("r"))
+    index = {p: i for i, p in enumerate(unique)}
+    wanted = _pairs(columns, ordered)
+    layout = df.sparkSession.createDataFrame(
+        [(k, a, b, index[(a, b)] if (a, b) in index else index[(b, a)]) for k, (a, b) in enumerate(wanted)],
+        "_order int, col_a string, col_b string, pair int",
+    )
+    return layout.join(F.broadcast(values), "pair", "left").orderBy("_order").select("col_a", "col_b", "r")
 
 
 def collinear_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0.9) -> DataFrame:
