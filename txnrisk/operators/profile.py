@@ -26,6 +26,14 @@ def _text_long_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(cells.alias("_c")).select("_c.column", "_c.value").where(F.col("value").isNotNull())
 
 
+def columns_of_type(df: DataFrame, kind: str) -> list[str]:
+    """Names of the numeric (``kind='numeric'``) or text (``kind='text'``) columns, in schema order."""
+    from pyspark.sql import types as T
+
+    wanted = T.NumericType if kind == "numeric" else T.StringType
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, wanted)]
+
+
 def _column_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(c, i + 1) for i, c in enumerate(columns)], "column string, position int")
 

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> str:
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # Keep text exactly: the CSV writer trims surrounding spaces unless told not to.
+        writer = (
+            writer.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
