@@ -8,12 +8,20 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from txnrisk import __version__
+
 
 def _configured_dir(spark: SparkSession) -> str | None:
+    """The configured shared folder: the ``spark.checkpoint.dir`` setting itself (stable across
+    applications), else the folder given to ``setCheckpointDir`` (whose last level Spark names
+    per application)."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
-        return checkpoint
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+        return checkpoint.rstrip("/").rsplit("/", 1)[0]
+    return None
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,14 +42,15 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="txnrisk-")
     spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return folder
 
 
 def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Output folder of one job over one data folder.
 
     Outputs of different input folders never collide: the folder name carries a
-    digest of the input location.
+    digest of the input location. The library version is part of the path, so
+    saved state and stream checkpoints of one version are never resumed by another.
     """
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return "/".join([shared_dir(spark), "txnrisk", digest, *parts])
+    return "/".join([shared_dir(spark), "txnrisk", f"v{__version__}", digest, *parts])
