@@ -41,10 +41,22 @@ def _column_list(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
 def preview(df: DataFrame, key: str = "TransactionId", n: int = 5) -> DataFrame:
     """The ``n`` distinct rows with the smallest key (text order), all columns as stored.
 
-    Repeated deliveries are exact copies, so a row-level DISTINCT removes them;
-    the ordered limit then runs as a per-partition top-n and a small merge.
+    No shuffle of the table: a per-partition top-m of the keys (m grows only
+    when repeated deliveries hide distinct keys) finds the n-th smallest
+    distinct key, and the rows up to it are read back with that filter pushed
+    to the scan. Repeats are exact copies, so DISTINCT over those few rows is exact.
     """
-    return df.distinct().orderBy(key).limit(n)
+    wanted = max(n, 1)
+    while True:
+        keys = [r[0] for r in df.select(key).where(F.col(key).isNotNull()).orderBy(key).limit(wanted).collect()]
+        distinct_keys = sorted(set(keys))
+        if len(distinct_keys) >= n or len(keys) < wanted:
+            break
+        wanted *= 4
+    if not distinct_keys:
+        return df.where(F.lit(False))
+    last = distinct_keys[min(n, len(distinct_keys)) - 1]
+    return df.where(F.col(key) <= F.lit(last)).distinct().orderBy(key).limit(n)
 
 
 def table_overview(df: DataFrame) -> DataFrame:
