@@ -81,3 +81,24 @@ MODEL_CASES = [
 def test_model_job_matches_reference_sql(spark, data_root, folder, name, job, sql, key, ordered):
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), data_dir, sql, key=key, ordered=ordered, rel=1e-7, abs_tol=1e-9)
+
+
+from txnrisk.plans import ingest as IN
+from txnrisk.plans import scoring as SC
+from txnrisk.plans import segmentation as SG
+from txnrisk.plans import streams as ST
+
+MORE_CASES = [
+    ("rfm_standardized", SG.rfm_standardized, SG.RFM_STANDARDIZED_SQL, ["CustomerId"], False),
+    ("ingest_transactions", IN.ingest_transactions, IN.INGEST_TRANSACTIONS_SQL, ["TransactionId"], False),
+    ("quarantined_transactions", IN.quarantined_transactions, IN.QUARANTINED_TRANSACTIONS_SQL, ["TransactionId"], False),
+    ("validate_score_requests", SC.validate_score_requests, SC.VALIDATE_SCORE_REQUESTS_SQL, ["request_id"], False),
+    ("stream_hourly_counts", ST.stream_hourly_counts, ST.STREAM_HOURLY_COUNTS_SQL, ["window_start"], False),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql,key,ordered", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_other_job_matches_reference_sql(spark, data_root, folder, name, job, sql, key, ordered):
+    data_dir = os.path.join(data_root, folder)
+    assert_same(job(spark, data_dir), data_dir, sql, key=key, ordered=ordered, rel=1e-7, abs_tol=1e-9)

@@ -39,3 +39,12 @@ SELECT TransactionId, BatchId, AccountId, SubscriptionId, CustomerId, CurrencyCo
        ProductCategory, ChannelId, Amount, Value, event_time, PricingStrategy, FraudResult
 FROM {reference_sql.TIMED_TRANSACTIONS_SQL}
 WHERE CustomerId IS NOT NULL AND event_time IS NOT NULL AND Amount IS NOT NULL AND Value IS NOT NULL"""
+
+# DuckDB reference SQL of the quarantine table.
+QUARANTINED_TRANSACTIONS_SQL = f"""
+SELECT TransactionId, list_filter([
+         CASE WHEN CustomerId IS NULL THEN 'customer' END, CASE WHEN event_time IS NULL THEN 'time' END,
+         CASE WHEN Amount IS NULL THEN 'amount' END, CASE WHEN Value IS NULL THEN 'value' END], lambda x: x IS NOT NULL)
+       AS failed_checks
+FROM {reference_sql.TIMED_TRANSACTIONS_SQL}
+WHERE CustomerId IS NULL OR event_time IS NULL OR Amount IS NULL OR Value IS NULL"""

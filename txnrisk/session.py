@@ -52,5 +52,6 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     digest of the input location. The library version is part of the path, so
     saved state and stream checkpoints of one version are never resumed by another.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    location = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), "txnrisk", f"v{__version__}", digest, *parts])
