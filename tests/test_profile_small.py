@@ -54,3 +54,12 @@ def test_category_shares_fold_tail(spark):
     assert [(r.value, r.rank, r.transactions) for r in rows] == [
         ("a", 1, 5), ("b", 2, 4), ("c", 3, 3), ("d", 4, 2), ("e", 5, 2), ("Other", 6, 2)]
     assert sum(r.share for r in rows) == pytest.approx(1.0)
+
+
+def test_rate_by_quantile_keeps_ties_together(spark):
+    rows = [(float(x), int(x == 10.0)) for x in [1, 2, 2, 2, 3, 4, 10, 10]]
+    df = spark.createDataFrame(rows, "x double, flag long")
+    out = {r.band: r for r in profile.rate_by_quantile(df, "x", "flag", 2).collect()}
+    assert (out[1].lower, out[1].upper, out[1].transactions) == (None, 2.5, 4)
+    assert (out[2].lower, out[2].upper, out[2].transactions, out[2].frauds) == (2.5, None, 4, 2)
+    assert out[2].fraud_rate == 0.5

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import times
 from txnrisk.operators.ordering import exact_auc, top_k_per_group
-from txnrisk.operators.quantiles import exact_quantiles, long_form, quantile_columns, value_counts
+from txnrisk.operators.quantiles import long_form, quantile_columns, value_counts
 
 
 def _text_long_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -418,33 +418,42 @@ def class_imbalance(df: DataFrame, flag: str = "FraudResult") -> DataFrame:
     )
 
 
-def rate_by_quartile(df: DataFrame, value: str = "Amount", flag: str = "FraudResult") -> DataFrame:
-    """Flag count and rate per quartile band of ``value``; upper edges included, ties kept together."""
+def rate_by_quantile(df: DataFrame, value: str = "Amount", flag: str = "FraudResult", q: int = 4) -> DataFrame:
+    """Flag count and rate per quantile band of ``value``; upper edges included, ties kept together.
+
+    Band 1 holds values <= the 1/q quantile, band k values above the (k-1)/q and
+    at most the k/q quantile, band q values above the (q-1)/q quantile. Every band
+    is listed, with NULL edges at the open ends and a NULL rate when empty.
+    """
     present = df.where(F.col(value).isNotNull())
-    q = quantile_columns(present, [value], [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-    banded = present.crossJoin(F.broadcast(q.select("q25", "q50", "q75"))).withColumn(
-        "band",
-        F.when(F.col(value) <= F.col("q25"), 1)
-        .when(F.col(value) <= F.col("q50"), 2)
-        .when(F.col(value) <= F.col("q75"), 3)
-        .otherwise(4),
-    )
-    counts = banded.groupBy("band").agg(
+    probs = [k / q for k in range(1, q)]
+    names = [f"_e{k}" for k in range(1, q)]
+    edges = quantile_columns(present, [value], probs, names).select(*names)
+    edge_cols = [F.col(n) for n in names]
+    band = F.lit(1)
+    for e in edge_cols:
+        band = band + F.when(F.col(value) > e, 1).otherwise(0)
+    counts = present.crossJoin(F.broadcast(edges)).groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("transactions"), F.count_if(F.col(flag) == 1).alias("frauds")
     )
-    edges = q.select(
+    null = F.lit(None).cast("double")
+    bounds = edges.select(
         F.inline(
             F.array(
-                F.struct(F.lit(1).alias("band"), F.lit(None).cast("double").alias("lower"), F.col("q25").alias("upper")),
-                F.struct(F.lit(2).alias("band"), F.col("q25").alias("lower"), F.col("q50").alias("upper")),
-                F.struct(F.lit(3).alias("band"), F.col("q50").alias("lower"), F.col("q75").alias("upper")),
-                F.struct(F.lit(4).alias("band"), F.col("q75").alias("lower"), F.lit(None).cast("double").alias("upper")),
+                *[
+                    F.struct(
+                        F.lit(k).alias("band"),
+                        (edge_cols[k - 2] if k > 1 else null).alias("lower"),
+                        (edge_cols[k - 1] if k < q else null).alias("upper"),
+                    )
+                    for k in range(1, q + 1)
+                ]
             )
         )
     )
-    bands = df.sparkSession.range(1, 5).select(F.col("id").cast("int").alias("band"))
+    bands = df.sparkSession.range(1, q + 1).select(F.col("id").cast("int").alias("band"))
     return (
-        bands.join(edges, "band", "left")
+        bands.join(bounds, "band", "left")
         .join(counts, "band", "left")
         .select(
             "band", "lower", "upper",
@@ -455,6 +464,11 @@ def rate_by_quartile(df: DataFrame, value: str = "Amount", flag: str = "FraudRes
     )
 
 
+def rate_by_quartile(df: DataFrame, value: str = "Amount", flag: str = "FraudResult") -> DataFrame:
+    """Flag count and rate per quartile band of ``value``."""
+    return rate_by_quantile(df, value, flag, 4)
+
+
 def category_shares(df: DataFrame, columns: Sequence[str], top: int = 5) -> DataFrame:
     """Count and share per value, the values beyond the ``top`` commonest folded into 'Other'."""
     counts = _text_long_form(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("transactions"))

@@ -6,11 +6,9 @@ Every job counts each TransactionId once (repeated deliveries are exact copies).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnrisk.operators import customers, features
 from txnrisk.plans import reference_sql
-from txnrisk.schemas import TRANSACTION_COLUMNS
 from txnrisk.sources import tables
 
 
@@ -67,10 +65,6 @@ def amount_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.amount_transforms(distinct(spark, data_dir, ["Amount"]), "Amount").select("TransactionId", "signed_log", "robust", "capped")
 
 
-def source_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TRANSACTION_COLUMNS)
-
-
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL for the jobs above (tables registered as views).
 

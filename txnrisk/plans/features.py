@@ -139,7 +139,7 @@ def processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = tables.distinct_transactions(tables.transactions(spark, data_dir), PROCESSED_INPUT)
     aggregates = CustomerAggregates.fit(distinct)
     timed = features.time_features(distinct)
-    out = aggregates.transform(timed).select(
+    out = features.drop_identifiers(aggregates.transform(timed)).select(
         "CurrencyCode", "CountryCode", "ProviderId", "ProductId", "ProductCategory", "ChannelId", "Amount", "Value",
         "PricingStrategy", "FraudResult", "transaction_hour", "transaction_day", "transaction_month",
         "transaction_year", "total_transaction_amount", "avg_transaction_amount", "transaction_count",

@@ -8,7 +8,6 @@ repeated deliveries; reports about transactions count each TransactionId once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnrisk.functions import times
 from txnrisk.operators import customers, profile
