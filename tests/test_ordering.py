@@ -66,3 +66,22 @@ def test_top_k_is_exact(spark):
     top = top_k_per_group(df, ["g"], [F.desc("n"), F.asc("v")], 10, "v").orderBy("rank").collect()
     expect = sorted(rows, key=lambda r: (-r[2], r[1]))[:10]
     assert [(r.v, r.n) for r in top] == [(v, n) for _, v, n in expect]
+
+
+@pytest.mark.parametrize("limit", [0, 10**9])
+def test_both_quantile_paths_agree_with_numpy(spark, monkeypatch, limit):
+    from txnrisk.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "IN_TASK_DISTINCT_LIMIT", limit)
+    rng = np.random.default_rng(11)
+    a = np.round(rng.normal(0, 100, 3000), 1)
+    b = np.round(rng.exponential(50, 1000), 0)
+    rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = {(r.g, r.p): (r.value, r.n) for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    for name, data in (("a", a), ("b", b)):
+        for p in probs:
+            value, n = got[(name, p)]
+            assert n == len(data)
+            assert value == pytest.approx(np.quantile(data, p, method="linear"), abs=1e-9)

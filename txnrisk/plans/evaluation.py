@@ -100,12 +100,17 @@ def population_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
                             for c in ["Amount", "Value"]])).alias("_c"),
     ).select("_period", "_c.measure", "_c.x").where(F.col("x").isNotNull())
     probs = [k / 10 for k in range(1, 10)]
-    edges = exact_quantiles(cells.where(F.col("_period") == "baseline"), ["measure"], "x", probs)
-    edge_arrays = edges.groupBy("measure").agg(F.array_sort(F.collect_list(F.struct("p", "value"))).alias("_e"))
-    binned = cells.join(F.broadcast(edge_arrays), "measure", "left").select(
-        "measure", "_period",
-        (F.lit(1) + F.size(F.filter(F.col("_e"), lambda e: F.col("x") > e["value"]))).alias("_bin"),
-    )
+    # Nine baseline deciles per measure: statistics small enough to fix as literals, so the
+    # binning below is one pass over the transactions.
+    edges: dict[str, list[float]] = {}
+    for r in exact_quantiles(cells.where(F.col("_period") == "baseline"), ["measure"], "x", probs).collect():
+        edges.setdefault(r.measure, []).append((r.p, r.value))
+    bin_of = F.lit(None).cast("int")
+    for measure, pairs in edges.items():
+        values = [v for _, v in sorted(pairs)]
+        above = sum((F.when(F.col("x") > F.lit(v), 1).otherwise(0) for v in values), F.lit(1))
+        bin_of = F.when(F.col("measure") == measure, above).otherwise(bin_of)
+    binned = cells.select("measure", "_period", bin_of.alias("_bin"))
     return metrics.binned_psi(binned, ["measure"], "_period", "_bin", 10)
 
 
