@@ -86,7 +86,12 @@ def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PSI of Amount and Value between the earlier and the later period, on baseline decile bins."""
+    """PSI of Amount and Value between the earlier and the later period, on baseline decile bins.
+
+    The deduplicated (measure, period, value) cells are cached for the two passes
+    over them (baseline deciles, then bin counts) and released; the PSI itself is
+    computed from the per-bin counts, a table of measures x periods x 10 rows.
+    """
     timed = with_event_time(
         tables.distinct_transactions(tables.transactions(spark, data_dir), ["Amount", "Value", "TransactionStartTime"])
     )
@@ -98,20 +103,30 @@ def population_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
         "_period",
         F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("x"))
                             for c in ["Amount", "Value"]])).alias("_c"),
-    ).select("_period", "_c.measure", "_c.x").where(F.col("x").isNotNull())
-    probs = [k / 10 for k in range(1, 10)]
-    # Nine baseline deciles per measure: statistics small enough to fix as literals, so the
-    # binning below is one pass over the transactions.
-    edges: dict[str, list[float]] = {}
-    for r in exact_quantiles(cells.where(F.col("_period") == "baseline"), ["measure"], "x", probs).collect():
-        edges.setdefault(r.measure, []).append((r.p, r.value))
-    bin_of = F.lit(None).cast("int")
-    for measure, pairs in edges.items():
-        values = [v for _, v in sorted(pairs)]
-        above = sum((F.when(F.col("x") > F.lit(v), 1).otherwise(0) for v in values), F.lit(1))
-        bin_of = F.when(F.col("measure") == measure, above).otherwise(bin_of)
-    binned = cells.select("measure", "_period", bin_of.alias("_bin"))
-    return metrics.binned_psi(binned, ["measure"], "_period", "_bin", 10)
+    ).select("_period", "_c.measure", "_c.x").where(F.col("x").isNotNull()).persist()
+    try:
+        probs = [k / 10 for k in range(1, 10)]
+        edges: dict[str, list[tuple[float, float]]] = {}
+        for r in exact_quantiles(cells.where(F.col("_period") == "baseline"), ["measure"], "x", probs).collect():
+            edges.setdefault(r.measure, []).append((r.p, r.value))
+        bin_of = F.lit(None).cast("int")
+        for measure, pairs in edges.items():
+            values = [v for _, v in sorted(pairs)]
+            above = sum((F.when(F.col("x") > F.lit(v), 1).otherwise(0) for v in values), F.lit(1))
+            bin_of = F.when(F.col("measure") == measure, above).otherwise(bin_of)
+        counts = (
+            cells.select("measure", "_period", bin_of.alias("_bin"))
+            .groupBy("measure", "_period", "_bin")
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .collect()
+        )
+    finally:
+        cells.unpersist()
+    binned = spark.createDataFrame(
+        [(r.measure, r._period, r._bin, r._rows) for r in counts],
+        "measure string, _period string, _bin int, _rows long",
+    )
+    return metrics.binned_psi(binned, ["measure"], "_period", "_bin", 10, weight="_rows")
 
 
 def credit_score(spark: SparkSession, data_dir: str) -> DataFrame:
