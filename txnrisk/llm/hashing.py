@@ -67,21 +67,40 @@ def blocks(texts: Iterable[bytes | None], size: int = BLOCK_BYTES) -> Iterator[l
         yield block
 
 
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    raise_by, lower_by = _powers(max(BLOCK_BYTES * 2, 1 << int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(table[data] * raise_by[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * lower_by[starts] + (ends - starts).astype(np.uint64))
+
+
 def hash_words(texts: list[bytes], fold_ascii: bool = False) -> Words:
     """Words are runs of bytes other than the space and 0x09 to 0x0D."""
     data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
     blank = np.concatenate(([True], _SEPARATORS[data]))
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
-    raise_by, lower_by = _powers(max(BLOCK_BYTES * 2, 1 << int(len(data)).bit_length()))
-    table = _FOLDED if fold_ascii else _BYTES
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(table[data] * raise_by[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * lower_by[starts] + (ends - starts).astype(np.uint64))
+    hashes = _span_hashes(data, starts, ends, _FOLDED if fold_ascii else _BYTES)
     limits = np.cumsum([0, *(len(t) + 1 for t in texts)])
     return Words(data, starts, ends, hashes, np.searchsorted(starts, limits))
 
 
+def hash_spaced_words(texts: list[bytes]) -> Words:
+    """Words with the space before them; space at the end of a text is a word of its own.
+
+    The words of a text put together are the text.
+    """
+    words = hash_words(texts)
+    limits = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    # Cut after every word and at both ends of every text; what separates texts is in no span.
+    cuts = np.unique(np.concatenate([words.ends, limits[:-1], limits[1:] - 1]))
+    starts, ends = cuts[:-1], cuts[1:]
+    inside = np.searchsorted(limits, starts, "right") == np.searchsorted(limits, ends, "right")
+    starts, ends = starts[inside], ends[inside]
+    hashes = _span_hashes(words.data, starts, ends, _BYTES)
+    return Words(words.data, starts, ends, hashes, np.searchsorted(starts, limits))
+
+
 def combine(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all windows of ``size`` consecutive words."""
     count = max(len(hashes) - size + 1, 0)
