@@ -85,22 +85,6 @@ def hash_words(texts: list[bytes], fold_ascii: bool = False) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, limits))
 
 
-def hash_spaced_words(texts: list[bytes]) -> Words:
-    """Words with the space before them; space at the end of a text is a word of its own.
-
-    The words of a text put together are the text.
-    """
-    words = hash_words(texts)
-    limits = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    # Cut after every word and at both ends of every text; what separates texts is in no span.
-    cuts = np.unique(np.concatenate([words.ends, limits[:-1], limits[1:] - 1]))
-    starts, ends = cuts[:-1], cuts[1:]
-    inside = np.searchsorted(limits, starts, "right") == np.searchsorted(limits, ends, "right")
-    starts, ends = starts[inside], ends[inside]
-    hashes = _span_hashes(words.data, starts, ends, _BYTES)
-    return Words(words.data, starts, ends, hashes, np.searchsorted(starts, limits))
-
-
 def combine(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all windows of ``size`` consecutive words."""
     count = max(len(hashes) - size + 1, 0)

@@ -1,13 +1,13 @@
 """Token ids in training order: fixed-stride shards for sequential, resumable reads.
 
-Texts are encoded and packed into sequences of ``SEQUENCE_TOKENS``. The sequences are numbered, and
-a keyed Feistel permutation of the numbers gives each its slot in the training order. A
-permutation of a power of four becomes one of any count by walking on from numbers outside
-it. Shard ``slot // shard_sequences`` holds a sequence at record ``slot % shard_sequences``, every record
-being ``RECORD_BYTES`` long, so a trainer finds any slot by arithmetic and resumes there.
-
-The packing needs every partition's token count before any number is known. Encoding twice costs less
-than storing all tokens between two passes.
+Each text is encoded and cut into sequences of ``SEQUENCE_TOKENS`` ids. A sequence's number is made of the
+task that reads its text and its place in that task. A keyed Feistel permutation, made to fit the range of
+numbers by cycle-walking, turns numbers into draws; their order is the training order. Shards are
+ranges of draws. All records are ``RECORD.itemsize`` bytes long, so a trainer finds any place by arithmetic and
+resumes there. The numbers in use are only known after encoding, so the permuted range has gaps, and a
+sequence's global slot is its rank: the records in earlier shards plus its place in its own.
+
+Texts are encoded once, and shuffled once as the records that the shards hold.
 """
 
 from __future__ import annotations
@@ -18,77 +18,61 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from txnrisk.llm.hashing import blocks, hash_spaced_words, mix
-from txnrisk.llm.storage import new_folder, stored
+from txnrisk.llm.hashing import mix
+from txnrisk.llm.storage import new_folder, small_side, stored
 from txnrisk.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts are cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Ends every text, and fills the last sequence of a partition.
+#: Ends every text, and fills its last sequence.
 END_OF_TEXT = 50_256
-SEQUENCE_TOKENS = 1024
-#: Two bytes a token, and the line end that Spark's text sink writes after each record.
-RECORD_BYTES = 2 * SEQUENCE_TOKENS + 1
-SHARD_SEQUENCES = 2048
+SEQUENCE_TOKENS = 512
+#: One sequence: its document (``NO_ID`` for null), place in the document, ids that are not filling, and the
+#: ids. Spark's text sink adds the line end.
+RECORD = np.dtype(
+    [("doc_id", "<i8"), ("nth", "<u4"), ("n_tokens", "<u4"), ("ids", "<u2", SEQUENCE_TOKENS), ("line_end", "u1")]
+)
+NO_ID = -(2**63)
+#: Documents for each shard, on average; at 600 words each a shard takes about 6 MB.
+SHARD_DOCUMENTS = 2_000
+#: Sequences that one task may number.
+TASK_NUMBERS = 1 << 28
 ROUNDS = 4
-CACHED_WORDS = 400_000
 
 
-def feistel_slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
+def feistel_draws(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     """Places of ``numbers`` in a keyed permutation of 0 to ``count - 1``."""
     half = max((max(count - 1, 1).bit_length() + 1) // 2, 1)
     low, shift = np.uint64((1 << half) - 1), np.uint64(half)
     keys = mix(np.arange(ROUNDS, dtype=np.uint64) + np.uint64(key % 2**64))
-    slots = numbers.astype(np.uint64)
-    outside = np.ones(len(slots), bool)
+    draws = numbers.astype(np.uint64)
+    outside = np.ones(len(draws), bool)
     while outside.any():
-        left, right = slots[outside] >> shift, slots[outside] & low
+        left, right = draws[outside] >> shift, draws[outside] & low
         for k in keys:
             left, right = right, left ^ (mix(right + k) & low)
-        slots[outside] = left << shift | right
-        outside = slots >= np.uint64(count)
-    return slots.astype(np.int64)
+        draws[outside] = left << shift | right
+        outside = draws >= np.uint64(count)
+    return draws.astype(np.int64)
 
 
-class SpacedWordEncoder:
-    """Encodes texts word by word with a cache; white space stays with the word after it.
-
-    The split pattern never joins the end of a word with the space after it, so the ids put together
-    are those of the text.
-    """
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.cache: dict[int, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        words = hash_spaced_words(texts)
-        distinct, first, each = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        ids = []
-        for key, i in zip(distinct.tolist(), first.tolist(), strict=True):
-            found = self.cache.get(key)
-            if found is None:
-                word = words.word(i).decode("utf-8", "replace")
-                found = self.cache[key] = np.array(self.encoding.encode_ordinary(word), "<u2").tobytes()
-            ids.append(found)
-        flat = np.frombuffer(b"".join(ids), "<u2")
-        lengths = np.array([len(x) // 2 for x in ids], np.int64)
-        begins = np.cumsum(lengths) - lengths
-        ends = np.concatenate(([0], np.cumsum(lengths[each])))
-        shifts = np.repeat(begins[each] - ends[:-1], lengths[each])
-        stream = flat[shifts + np.arange(ends[-1])] if len(each) else flat
-        limits = ends[words.offsets]
-        return (stream[a:b] for a, b in zip(limits[:-1], limits[1:], strict=True))
+def sequence_records(doc_id: int | None, ids: list[int]) -> np.ndarray:
+    """The records of one document, its end mark added."""
+    filled = np.full(-(-(len(ids) + 1) // SEQUENCE_TOKENS) * SEQUENCE_TOKENS, END_OF_TEXT, "<u2")
+    filled[: len(ids)] = ids
+    records = np.zeros(len(filled) // SEQUENCE_TOKENS, RECORD)
+    records["doc_id"] = NO_ID if doc_id is None else doc_id
+    records["nth"] = np.arange(len(records))
+    records["n_tokens"] = SEQUENCE_TOKENS
+    records["n_tokens"][-1] = len(ids) + 1 - (len(records) - 1) * SEQUENCE_TOKENS
+    records["ids"] = filled.reshape(-1, SEQUENCE_TOKENS)
+    return records
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -98,7 +82,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 @contextmanager
 def _steady_splits(spark: SparkSession):
-    """Keep Spark from cutting files otherwise when executors come or go between two scans."""
+    """Keep Spark from cutting files otherwise when executors come or go."""
     name = "spark.sql.files.minPartitionNum"
     before = spark.conf.get(name, None)
     spark.conf.set(name, before or str(spark.sparkContext.defaultParallelism))
@@ -109,114 +93,101 @@ def _steady_splits(spark: SparkSession):
 
 
 def write_shards(
-    docs: DataFrame, folder: str, tokenizer_path: str, key: int = 0, shard_sequences: int = SHARD_SEQUENCES
-) -> DataFrame:
-    """Write the shards to ``folder``/shard=N and return (slot, shard, byte_offset, n_tokens, doc_ids).
+    docs: DataFrame, folder: str, tokenizer_path: str, key: int = 0, shard_documents: int = SHARD_DOCUMENTS
+) -> None:
+    """Write the sequences of ``docs`` (doc_id, text) to ``folder``/shard=N, one file each.
 
-    ``docs`` (doc_id, text) must be a stored table, as it is scanned twice. ``n_tokens`` leaves out the filling,
-    ``doc_ids`` are the texts with tokens in the sequence, in order. Null and empty texts are a lone end-of-text
-    id. Repeated rows are repeated in the output, and null ids are left out of ``doc_ids``.
+    Null and empty texts are a sequence with the end mark alone. Repeated rows are repeated.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(tokenizer_path))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-
-    def encoded(batch: pa.RecordBatch, encoder: SpacedWordEncoder) -> Iterator[np.ndarray]:
-        for texts in blocks(batch.column("text").cast(pa.binary()).to_pylist()):
-            yield from encoder(texts)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = SpacedWordEncoder(ranks.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            lengths = np.array([len(ids) + 1 for ids in encoded(batch, encoder)], np.int64)
-            ends = at + np.cumsum(lengths)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(lengths), part)), batch.column("doc_id"), pa.array(ends - lengths), pa.array(ends)],
-                names=["part", "doc_id", "begin", "end"],
-            )
-            at = int(ends[-1]) if len(ends) else at
+    n_shards = max(-(-rows.count() // shard_documents), 1)
 
     with _steady_splits(spark):
-        places = stored(rows.mapInArrow(count, "part bigint, doc_id bigint, begin bigint, end bigint"), "shard-places")
-        # One row per partition of the scan.
-        parts = places.groupBy("part").agg(F.max("end").alias("tokens")).orderBy("part").toPandas()
-        sequences = -(-parts["tokens"].to_numpy(np.int64) // SEQUENCE_TOKENS)
-        total = int(sequences.sum())
-        firsts = dict(zip(parts["part"].tolist(), (np.cumsum(sequences) - sequences).tolist(), strict=True))
-        expected = dict(zip(parts["part"].tolist(), parts["tokens"].tolist(), strict=True))
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder, part = SpacedWordEncoder(ranks.value), TaskContext.get().partitionId()
-            number, seen, waiting = firsts.get(part, 0), 0, []
-
-            def records(stream: np.ndarray) -> pa.RecordBatch:
-                nonlocal number
-                made = stream.reshape(-1, SEQUENCE_TOKENS)
-                slots = feistel_slots(np.arange(number, number + len(made)), total, key)
-                number += len(made)
-                return pa.RecordBatch.from_arrays(
-                    [pa.array(slots), pa.array([r.tobytes() for r in made], pa.binary())], names=["slot", "record"]
-                )
-
-            end = np.array([END_OF_TEXT], "<u2")
+        numbers = max(rows.rdd.getNumPartitions(), 1) * TASK_NUMBERS
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoding = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+            number = TaskContext.get().partitionId() * TASK_NUMBERS
             for batch in batches:
-                for ids in encoded(batch, encoder):
-                    waiting += [ids, end]
-                    seen += len(ids) + 1
-                    if len(waiting) >= 512:
-                        stream = np.concatenate(waiting)
-                        full = len(stream) // SEQUENCE_TOKENS * SEQUENCE_TOKENS
-                        waiting = [stream[full:]]
-                        yield records(stream[:full])
-            if seen != expected.get(part, 0):
-                raise RuntimeError("the documents came in other partitions than before; store them first")
-            if waiting:
-                stream = np.concatenate(waiting)
-                fill = np.full(-len(stream) % SEQUENCE_TOKENS, END_OF_TEXT, "<u2")
-                yield records(np.concatenate([stream, fill]))
+                # Few documents at a time, which bounds what their records take.
+                for at in range(0, len(batch), 256):
+                    part = batch.slice(at, 256)
+                    made = np.concatenate(
+                        [
+                            sequence_records(doc_id.as_py(), encoding.encode_ordinary(text.as_py() or ""))
+                            for doc_id, text in zip(part.column("doc_id"), part.column("text"), strict=True)
+                        ]
+                    )
+                    draws = feistel_draws(np.arange(number, number + len(made)), numbers, key)
+                    number += len(made)
+                    size = RECORD.itemsize - 1
+                    raw = made.view(np.uint8).reshape(len(made), -1)[:, :size].tobytes()
+                    offsets = pa.py_buffer(np.arange(0, len(raw) + 1, size, dtype=np.int32))
+                    records = pa.Array.from_buffers(pa.binary(), len(made), [None, offsets, pa.py_buffer(raw)])
+                    yield pa.RecordBatch.from_arrays([pa.array(draws), records], names=["draw", "record"])
 
         (
-            rows.mapInArrow(pack, "slot bigint, record binary")
-            .withColumn("shard", F.floor(F.col("slot") / shard_sequences))
-            .repartition(max(-(-total // shard_sequences), 1), "shard")
-            .sortWithinPartitions("shard", "slot")
+            rows.mapInArrow(encode, "draw bigint, record binary")
+            .withColumn("shard", F.floor(F.col("draw") / F.lit(float(numbers)) * n_shards))
+            .repartition(n_shards, "shard")
+            .sortWithinPartitions("shard", "draw")
             .select(F.col("record").cast("string"), "shard")
             .write.partitionBy("shard")
             .text(folder)
         )
 
-    @F.pandas_udf("bigint")
-    def slot(numbers: pd.Series) -> pd.Series:
-        return pd.Series(feistel_slots(numbers.to_numpy(), total, key))
-
-    starts = spark.createDataFrame([(int(p), int(n)) for p, n in firsts.items()], "part bigint, first bigint")
-    within = F.sequence(F.floor(F.col("begin") / SEQUENCE_TOKENS), F.floor((F.col("end") - 1) / SEQUENCE_TOKENS))
-    return (
-        places.select("*", F.explode(within).alias("nth"))
-        .groupBy("part", "nth")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("begin", "doc_id"))).alias("texts"),
-            F.least(F.max("end") - F.col("nth") * SEQUENCE_TOKENS, F.lit(SEQUENCE_TOKENS)).alias("n_tokens"),
-        )
-        .join(F.broadcast(starts), "part")
-        .select(slot(F.col("first") + F.col("nth")).alias("slot"), "n_tokens", F.array_compact("texts.doc_id").alias("doc_ids"))
-        .select("slot", F.floor(F.col("slot") / shard_sequences).alias("shard"), (F.col("slot") % shard_sequences * RECORD_BYTES).alias("byte_offset"), "n_tokens", "doc_ids")
-    )
 
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """(shard, record, doc_id, nth, n_tokens, ids) of every sequence; filter on ``shard`` to read some."""
 
-def read_shard(spark: SparkSession, folder: str, shard: int, first: int = 0) -> Iterator[np.ndarray]:
-    """The sequences of a shard in training order, from record ``first`` on."""
-    records = spark.sparkContext.binaryRecords(f"{folder}/shard={shard}", RECORD_BYTES)
-    for n, record in enumerate(records.toLocalIterator()):
-        if n >= first:
-            yield np.frombuffer(record, "<u2", SEQUENCE_TOKENS)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content"), strict=True):
+                records = np.frombuffer(content.as_buffer(), RECORD)
+                for at in range(0, len(records), 4096):
+                    some = records[at : at + 4096]
+                    ids = pa.array(some["ids"].astype(np.int32).ravel())
+                    offsets = pa.array(np.arange(0, len(ids) + 1, SEQUENCE_TOKENS, dtype=np.int32))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(np.full(len(some), shard, np.int64)),
+                            pa.array(np.arange(at, at + len(some))),
+                            pa.array(some["doc_id"], mask=some["doc_id"] == NO_ID),
+                            pa.array(some["nth"].astype(np.int32)),
+                            pa.array(some["n_tokens"].astype(np.int32)),
+                            pa.ListArray.from_arrays(offsets, ids),
+                        ],
+                        names=["shard", "record", "doc_id", "nth", "n_tokens", "ids"],
+                    )
+
+    files = spark.read.format("binaryFile").load(folder).select("shard", "content")
+    return files.mapInArrow(read, "shard bigint, record bigint, doc_id bigint, nth int, n_tokens int, ids array<int>")
 
 
 def shard_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write ``docs`` as shards in a new shared folder; ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    folder = new_folder(docs.sparkSession, "shards")
-    return write_shards(docs, folder, path).withColumn("folder", F.lit(folder))
+    """Write ``docs`` as shards in a new shared folder and say where each sequence is.
+
+    Returns (slot, shard, byte_offset, doc_id, nth, n_tokens, folder) per sequence, read from the shards
+    themselves. ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    spark = docs.sparkSession
+    folder = new_folder(spark, "shards")
+    write_shards(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    places = stored(read_shards(spark, folder).drop("ids"), "shard-places")
+    # One row per shard.
+    before = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    shards = places.groupBy("shard").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(before, F.lit(0)))
+    return places.join(small_side(shards), "shard").select(
+        (F.col("before") + F.col("record")).alias("slot"),
+        "shard",
+        (F.col("record") * RECORD.itemsize).alias("byte_offset"),
+        "doc_id",
+        "nth",
+        "n_tokens",
+        F.lit(folder).alias("folder"),
+    )
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
