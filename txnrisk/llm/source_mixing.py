@@ -61,7 +61,9 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     total = int(lengths @ counts)
     if total <= budget or not total:
         return counts.copy()
-    taken += (counts * (budget / total)).astype(np.int64)
+    # Two of the longest documents' room stays open, so that the lengths left can fill it well.
+    spare = min(KNAPSACK_WORDS, 2 * int(lengths.max()))
+    taken += (counts * (max(budget - spare, 0) / total)).astype(np.int64)
     left = budget - int(lengths @ taken)
     for i in np.argsort(-lengths, kind="stable"):
         if left > KNAPSACK_WORDS and taken[i] < counts[i] and lengths[i] <= left:
@@ -69,7 +71,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
             left -= int(lengths[i])
     # Bit n of the last entry says whether the items so far can make up n words.
     reachable, items, mask = [1], [], (1 << (left + 1)) - 1
-    for i in np.flatnonzero((taken < counts) & (lengths <= left)):
+    # In mixed order, as the first lengths tried are the likeliest to be taken.
+    for i in np.random.Generator(np.random.PCG64(0)).permutation(np.flatnonzero((taken < counts) & (lengths <= left))):
         free, step = int(min(counts[i] - taken[i], left // lengths[i])), 1
         while free > 0 and not reachable[-1] >> left & 1:
             n = min(step, free)

@@ -36,10 +36,10 @@ OTHER, INSULT, THREAT, SLIGHT, INTENT, TARGET, NEGATION, REPORT = range(8)
 #: What the transducers make of insults and threats.
 DENIED, QUOTED, AIMED_INSULT, AIMED_THREAT = range(8, 12)
 SYMBOLS = 12
-SCORED = (INSULT, THREAT, SLIGHT, DENIED, QUOTED, AIMED_INSULT, AIMED_THREAT)
-#: Weights that count when the sample has no such clause, in the order of ``SCORED``; then that of
-#: the text's length, as long texts hold more slights by chance.
-PRIOR_WEIGHTS = (3.0, 3.0, 1.0, 0.5, 0.5, 4.0, 4.5, 0.0)
+#: What is counted, with the weight that holds where the sample has no such match: harmful terms
+#: of any kind; slights; denied and quoted terms; and what aimed ones and threats add to the first. The last
+#: is for the text's length, as long texts hold more slights by chance.
+PRIOR_WEIGHTS = {"harm": 4.0, "slight": 1.0, "denied": 0.5, "quoted": 0.5, "aimed": 0.5, "threat": 0.5, "length": 0.0}
 PRIOR_BIAS = -3.0
 
 INSULTS = (
@@ -140,7 +140,7 @@ class ClauseMatcher:
         return found
 
     def counts(self, text: str) -> list[float]:
-        """Logarithms of one plus the matches of each of ``SCORED``, and of the length."""
+        """The logarithm of one plus each count of ``PRIOR_WEIGHTS``, in this order."""
         text, matches = text.lower(), [0] * SYMBOLS
         hits, done = self.hits(text), 0
         for start in sorted(hits):
@@ -154,7 +154,10 @@ class ClauseMatcher:
             ]
             for symbol in self.grammar.run(symbols):
                 matches[symbol] += 1
-        return [math.log1p(matches[s]) for s in SCORED] + [math.log1p(len(text) / 1000)]
+        aimed, threats = matches[AIMED_INSULT] + matches[AIMED_THREAT], matches[THREAT] + matches[AIMED_THREAT]
+        harm = matches[INSULT] + matches[AIMED_INSULT] + threats
+        counted = (harm, matches[SLIGHT], matches[DENIED], matches[QUOTED], aimed, threats, len(text) / 1000)
+        return [math.log1p(n) for n in counted]
 
 
 def learn_lexicon(sample: DataFrame) -> dict[str, int]:
@@ -211,9 +214,9 @@ def _match(docs: DataFrame, lexicon: dict[str, int], extra: str | None = None) -
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), *([extra] if extra else []), "text").mapInArrow(match, schema)
 
 
-def fit_clause_weights(counts: np.ndarray, labels: np.ndarray, strength: float = 1.0) -> np.ndarray:
+def fit_clause_weights(counts: np.ndarray, labels: np.ndarray, strength: float = 0.1) -> np.ndarray:
     """Logistic weights with the bias last, drawn to the prior ones by a penalty of ``strength``."""
-    prior = np.array([*PRIOR_WEIGHTS, PRIOR_BIAS])
+    prior = np.array([*PRIOR_WEIGHTS.values(), PRIOR_BIAS])
     if not len(labels):
         return prior
     x, w = np.column_stack([counts, np.ones(len(labels))]), prior.copy()

@@ -140,7 +140,7 @@ def write_shards(
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """(shard, record, doc_id, nth, n_tokens, ids) of every sequence; filter on ``shard`` to read some."""
+    """(shard, record, doc_id, nth, n_tokens, ids) of every sequence; ``folder`` may be that of one shard."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +162,9 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
                         names=["shard", "record", "doc_id", "nth", "n_tokens", "ids"],
                     )
 
-    files = spark.read.format("binaryFile").load(folder).select("shard", "content")
+    shard = F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("bigint").alias("shard")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select(shard, "content")
+    files = files.where(F.length("content") > 0)
     return files.mapInArrow(read, "shard bigint, record bigint, doc_id bigint, nth int, n_tokens int, ids array<int>")
 
 
