@@ -26,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder with test tables")
     return os.environ["TEST_DATA_DIR"]
 
 

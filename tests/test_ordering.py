@@ -68,11 +68,7 @@ def test_top_k_is_exact(spark):
     assert [(r.v, r.n) for r in top] == [(v, n) for _, v, n in expect]
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_both_quantile_paths_agree_with_numpy(spark, monkeypatch, limit):
-    from txnrisk.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "IN_TASK_DISTINCT_LIMIT", limit)
+def test_quantiles_of_groups_match_numpy(spark):
     rng = np.random.default_rng(11)
     a = np.round(rng.normal(0, 100, 3000), 1)
     b = np.round(rng.exponential(50, 1000), 0)

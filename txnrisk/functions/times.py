@@ -19,8 +19,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three accepted layouts; once matched, every field sits at a fixed offset.
-_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z| [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# The three accepted layouts, up to the very end (``$`` would let a line end follow); once matched, every field sits at a fixed offset.
+_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z| [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _fields(text) -> dict[str, Column]:

@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from txnrisk.operators.quantiles import quantile_columns
 from txnrisk.schemas import CATEGORICAL_FEATURES, INTEGER_CATEGORICALS, NUMERIC_FEATURES
 
-MAX_VOCABULARY = 10_000
-
 
 def _double(x) -> str:
     if x is None or not math.isfinite(x):
@@ -211,9 +209,13 @@ def fit_numeric(df: DataFrame, columns: Sequence[str]) -> list[NumericStats]:
 
 
 def fit_categorical(
-    df: DataFrame, columns: Sequence[str], integer_columns=INTEGER_CATEGORICALS, max_vocabulary: int = MAX_VOCABULARY
+    df: DataFrame, columns: Sequence[str], integer_columns=INTEGER_CATEGORICALS, vocabularies: bool = True
 ) -> list[CategoricalStats]:
-    """Mode (smallest on ties, in the column's own type) and sorted vocabulary of each column."""
+    """Mode (smallest on ties, in the column's own type) and sorted vocabulary of each column.
+
+    A vocabulary becomes part of the fitted encoding, so the driver holds it; without ``vocabularies`` only the
+    modes leave the cluster.
+    """
     cells = F.explode(
         F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns])
     )
@@ -224,19 +226,18 @@ def fit_categorical(
         .groupBy("feature", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    sizes = {r.feature: r["count"] for r in counts.groupBy("feature").count().collect()}
-    too_big = {c: n for c, n in sizes.items() if n > max_vocabulary}
-    if too_big:
-        raise ValueError(f"Categorical vocabulary too large for one-hot encoding: {too_big}")
-    by_feature: dict[str, list[tuple[object, int]]] = {c: [] for c in columns}
-    for r in counts.collect():
-        value = int(r.value) if r.feature in integer_columns else r.value
-        by_feature[r.feature].append((value, r.n))
+    number = F.when(F.col("feature").isin(list(integer_columns)), F.col("value").try_cast("bigint"))
+    order = F.struct(number.alias("number"), "value")
+    found = [F.min_by("value", F.struct(-F.col("n"), order.alias("order"))).alias("mode")]
+    if vocabularies:
+        found.append(F.sort_array(F.collect_list(order))["value"].alias("vocabulary"))
+    by_feature = {r.feature: r for r in counts.groupBy("feature").agg(*found).collect()}
     out = []
     for c in columns:
-        pairs = by_feature[c]
-        mode = min(pairs, key=lambda p: (-p[1], p[0]))[0] if pairs else None
-        out.append(CategoricalStats(c, c in integer_columns, mode, sorted(v for v, _ in pairs)))
+        typed = int if c in integer_columns else str
+        row = by_feature.get(c)
+        values = [typed(v) for v in row.vocabulary] if row and vocabularies else []
+        out.append(CategoricalStats(c, c in integer_columns, typed(row.mode) if row else None, values))
     return out
 
 

@@ -20,9 +20,12 @@ DEFAULT_BUCKETS = 256
 
 def _bucketed(df: DataFrame, group_cols: Sequence[str], lead: str, buckets: int) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
-    edges = df.groupBy(*group_cols).agg(
+    sketch = df.groupBy(*group_cols).agg(
         F.percentile_approx(F.col(lead), probs, 10_000).alias("_edges")
     )
+    # Fixed values (``buckets`` of them per group): a sketch merged anew in another order could cut
+    # elsewhere, and rows would then be offset by another bucket's total.
+    edges = F.broadcast(df.sparkSession.createDataFrame(sketch.collect(), sketch.schema))
     tagged = df.join(edges, list(group_cols)) if group_cols else df.crossJoin(edges)
     bucket = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(lead)))
     return tagged.withColumn("_bucket", F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(bucket)).drop(

@@ -90,8 +90,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("max"),
     )
     quarts = quantile_columns(df, columns, [0.25, 0.5, 0.75], ["q25", "q50", "q75"]).drop("n")
-    return moments.join(quarts, "column", "left").select(
-        "column", F.col("count").cast("long"), "mean", "std", "min", "q25", "q50", "q75", "max"
+    listed = _column_list(df.sparkSession, columns).join(moments, "column", "left")
+    return listed.join(quarts, "column", "left").select(
+        "column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max"
     )
 
 
@@ -492,7 +493,9 @@ def category_shares(df: DataFrame, columns: Sequence[str], top: int = 5) -> Data
 
 def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 16) -> DataFrame:
     """HyperLogLog distinct counts per column (exact for small counts, about 0.4% error beyond)."""
-    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(f"_d{i}") for i, c in enumerate(columns)])
+    # The sketch ignores empty strings, so every value gets a character in front.
+    marked = [F.concat(F.lit("="), F.col(c).cast("string")) for c in columns]
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(m, lg_k)).alias(f"_d{i}") for i, m in enumerate(marked)])
     return agg.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("long").alias("approx_distinct"))
                            for i, c in enumerate(columns)]))
@@ -506,9 +509,9 @@ def feature_gini(df: DataFrame, columns: Sequence[str], flag: str = "FraudResult
                                      F.col(flag).alias("_y")) for c in columns])).alias("_c")
     ).select("_c.*").where(F.col("value").isNotNull() & F.col("_y").isNotNull())
     auc = exact_auc(cells, ["column"], "value", "_y")
-    return auc.select(
+    return _column_list(df.sparkSession, columns).join(auc, "column", "left").select(
         "column",
-        (F.col("positives") + F.col("negatives")).cast("long").alias("rows"),
+        F.coalesce(F.col("positives") + F.col("negatives"), F.lit(0)).cast("long").alias("rows"),
         "auc",
         (2 * F.col("auc") - 1).alias("gini"),
     )

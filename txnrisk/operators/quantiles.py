@@ -44,11 +44,6 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> Da
     )
 
 
-# Largest number of distinct values per group for which one task may hold them all
-# (Spark's exact ``percentile`` keeps a value -> count map; about 20 MB at this size).
-IN_TASK_DISTINCT_LIMIT = 200_000
-
-
 def exact_quantiles(
     df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]
 ) -> DataFrame:
@@ -56,34 +51,9 @@ def exact_quantiles(
 
     Returns one row per group and probability: group columns, ``p``, ``value``
     and ``n`` (the non-null count). Groups with no values get no rows.
-
-    The distinct values per group are counted first. When every group has at
-    most ``IN_TASK_DISTINCT_LIMIT`` of them, Spark's exact ``percentile`` runs
-    over the (value, count) table, a bounded buffer per group. Otherwise the
-    order statistics come from the bucketed running totals, which never hold a
-    group in one task.
     """
     group_cols = list(group_cols)
     counts = value_counts(df, group_cols, value_col)
-    widest = counts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is not None and widest <= IN_TASK_DISTINCT_LIMIT:
-        return _bounded_quantiles(counts, group_cols, value_col, probs)
-    return _bucketed_quantiles(counts, group_cols, value_col, probs)
-
-
-def _bounded_quantiles(counts: DataFrame, group_cols, value_col: str, probs) -> DataFrame:
-    ps = [float(p) for p in probs]
-    agg = counts.groupBy(*group_cols).agg(
-        F.percentile(F.col(value_col).cast("double"), ps, F.col("_n")).alias("_q"),
-        F.sum("_n").alias("n"),
-    )
-    zipped = F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("_q").alias("value"))
-    return agg.select(*group_cols, F.explode(zipped).alias("_z"), "n").select(
-        *group_cols, F.col("_z.p").alias("p"), F.col("_z.value").alias("value"), "n"
-    )
-
-
-def _bucketed_quantiles(counts: DataFrame, group_cols, value_col: str, probs) -> DataFrame:
     ranked = running_totals(counts, group_cols, [value_col], ["_n"])
     sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("n"))
     targets = (

@@ -129,5 +129,5 @@ q AS (SELECT quantile_cont(Amount, 0.25) AS q1, quantile_cont(Amount, 0.5) AS me
       FROM t WHERE Amount IS NOT NULL)
 SELECT TransactionId, sign(Amount) * ln(1 + abs(Amount)) AS signed_log,
        CASE WHEN q3 = q1 THEN Amount - med ELSE (Amount - med) / (q3 - q1) END AS robust,
-       least(greatest(Amount, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) AS capped
+       CASE WHEN Amount IS NOT NULL THEN least(greatest(Amount, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) END AS capped
 FROM t, q"""

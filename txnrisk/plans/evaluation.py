@@ -13,7 +13,7 @@ from txnrisk.operators.customers import with_event_time
 from txnrisk.operators.quantiles import exact_quantiles
 from txnrisk.plans import reference_sql
 from txnrisk.plans.features import PERIOD_CUTOFF
-from txnrisk.session import job_dir
+from txnrisk.session import run_dir
 from txnrisk.sources import tables
 from txnrisk.sources.sinks import write_table
 
@@ -42,10 +42,10 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of the scored models; the chosen model's name is recorded for the scoring jobs."""
     board = metrics.leaderboard(_scores(spark, data_dir), LABEL, SCORE, MODEL, "logistic_regression")
-    path = job_dir(spark, data_dir, "leaderboard")
+    path = run_dir(spark, data_dir, "leaderboard")
     write_table(board, path)
     saved = spark.read.parquet(path)
-    write_table(saved.where("chosen").select(MODEL), job_dir(spark, data_dir, "chosen_model"))
+    write_table(saved.where("chosen").select(MODEL), run_dir(spark, data_dir, "leaderboard_choice"))
     return saved
 
 

@@ -19,7 +19,7 @@ from txnrisk.operators import evidence, features
 from txnrisk.operators.customers import with_event_time
 from txnrisk.plans import reference_sql
 from txnrisk.schemas import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
-from txnrisk.session import job_dir
+from txnrisk.session import run_dir
 from txnrisk.sources import tables
 from txnrisk.sources.sinks import write_table
 
@@ -54,7 +54,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _prepared(spark, data_dir)
-    stats = preprocess.fit_categorical(df, CATEGORICAL_FEATURES)
+    stats = preprocess.fit_categorical(df, CATEGORICAL_FEATURES, vocabularies=False)
     types = dict(df.dtypes)
     return df.select(
         "TransactionId",
@@ -66,7 +66,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median-fill and standardise the numeric inputs; the fitted statistics are saved."""
     df = _prepared(spark, data_dir)
     fitted = preprocess.Preprocessing(preprocess.fit_numeric(df, NUMERIC_FEATURES), [])
-    fitted.save(spark, job_dir(spark, data_dir, "standard_scale", "model"))
+    fitted.save(spark, run_dir(spark, data_dir, "standard_scale", "model"))
     return fitted.wide(df, keep=["TransactionId"]).select(
         "TransactionId", *[F.col(f"num__{c}").alias(c) for c in NUMERIC_FEATURES]
     )
@@ -91,7 +91,7 @@ def export_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the preprocessing, save it, and write the sparse feature matrix keyed by transaction."""
     df = _prepared(spark, data_dir)
     fitted = preprocess.fit(df)
-    out = job_dir(spark, data_dir, "feature_matrix")
+    out = run_dir(spark, data_dir, "feature_matrix")
     fitted.save(spark, f"{out}/preprocessing")
     write_table(fitted.sparse_entries(df, "TransactionId"), f"{out}/entries")
     return spark.read.parquet(f"{out}/entries")
@@ -104,7 +104,7 @@ def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def iv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Information value of the categorical inputs against the proxy label; the report is written."""
     iv = evidence.information_value(_prepared(spark, data_dir), CATEGORICAL_FEATURES, LABEL).select("Feature", "IV")
-    path = job_dir(spark, data_dir, "iv_report")
+    path = run_dir(spark, data_dir, "iv_report")
     write_table(iv, path)
     return spark.read.parquet(path)
 
@@ -123,7 +123,7 @@ def provider_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit WoE encodings of five categorical inputs, save them, and encode the prepared rows."""
     df = _prepared(spark, data_dir)
-    path = job_dir(spark, data_dir, "woe_encoding")
+    path = run_dir(spark, data_dir, "woe_encoding")
     evidence.WoeEncoding.fit(df, WOE_ENCODED, LABEL).save(path)
     encoding = evidence.WoeEncoding.load(spark, path, WOE_ENCODED)
     return encoding.transform(df).select("TransactionId", *[f"woe_{c}" for c in WOE_ENCODED])
@@ -145,7 +145,7 @@ def processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_year", "total_transaction_amount", "avg_transaction_amount", "transaction_count",
         "std_transaction_amount",
     )
-    path = job_dir(spark, data_dir, "processed")
+    path = run_dir(spark, data_dir, "processed")
     write_table(out, path)
     return spark.read.parquet(path)
 
@@ -158,7 +158,7 @@ def reload_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff = times.utc_instant(PERIOD_CUTOFF)
     fit_rows = timed.where(F.col("event_time") < cutoff)
     apply_rows = timed.where(F.col("event_time") >= cutoff)
-    path = job_dir(spark, data_dir, "customer_aggregates")
+    path = run_dir(spark, data_dir, "customer_aggregates")
     CustomerAggregates.fit(fit_rows).save(path)
     reloaded = CustomerAggregates.load(spark, path)
     return reloaded.transform(apply_rows).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import ingest
 from txnrisk.plans import reference_sql
-from txnrisk.session import job_dir
+from txnrisk.session import run_dir
 from txnrisk.sources import tables
 from txnrisk.sources.sinks import write_table
 
@@ -24,12 +24,12 @@ def ingest_frame(raw: DataFrame, out_dir: str) -> tuple[str, str]:
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the export with its declared schema, write clean and quarantine tables, return the clean one."""
-    clean, _ = ingest_frame(tables.transactions(spark, data_dir), job_dir(spark, data_dir, "ingest"))
+    clean, _ = ingest_frame(tables.transactions(spark, data_dir), run_dir(spark, data_dir, "ingest"))
     return spark.read.parquet(clean)
 
 
 def quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, quarantine = ingest_frame(tables.transactions(spark, data_dir), job_dir(spark, data_dir, "ingest"))
+    _, quarantine = ingest_frame(tables.transactions(spark, data_dir), run_dir(spark, data_dir, "ingest"))
     return spark.read.parquet(quarantine)
 
 

@@ -160,10 +160,10 @@ def profile_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
     the job folder in the shared working folder). The returned table lists the
     sections with their row counts and locations.
     """
-    from txnrisk.session import job_dir
+    from txnrisk.session import run_dir
     from txnrisk.sources.sinks import write_table
 
-    out_dir = out_dir or job_dir(spark, data_dir, "profile")
+    out_dir = out_dir or run_dir(spark, data_dir, "profile")
     rows = []
     for name, job in PROFILE_SECTIONS.items():
         path = f"{out_dir}/{name}"

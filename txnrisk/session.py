@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,8 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     location = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), "txnrisk", f"v{__version__}", digest, *parts])
+
+
+def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A new folder for one run of a job, so that a later run never replaces what an earlier one returned."""
+    return job_dir(spark, data_dir, *parts, f"run-{uuid.uuid4().hex[:12]}")

@@ -33,14 +33,3 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """
     write_table(df, path)
     return spark.read.parquet(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV export with a header, its declared schema, and failure on malformed rows."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
