@@ -11,6 +11,7 @@ executors: the separator between "lines" is the one between WARC records.
 
 from __future__ import annotations
 
+import gzip
 import uuid
 from collections.abc import Iterator
 
@@ -96,7 +97,9 @@ def page_records(page: dict, segment_bytes: int = SEGMENT_BYTES) -> Iterator[byt
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields, names in lower case, and block of every record in an uncompressed archive."""
+    """Header fields, names in lower case, and block of every record in an archive, gzipped or not."""
+    if archive.startswith(b"\x1f\x8b"):
+        archive = gzip.decompress(archive)
     at = 0
     while (at := archive.find(b"WARC/", at)) >= 0:
         head_end = archive.index(b"\r\n\r\n", at)
@@ -108,7 +111,7 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write a record for every row of ``pages`` (page_id, url, html) to WARC files in ``folder``.
+    """Write a record for every row of ``pages`` (page_id, url, html) to gzipped WARC files in ``folder``.
 
     Null html is an empty payload. Of equal payloads of ``MIN_REVISIT_BYTES`` or more, the page with the
     smallest page_id is the response, and the others refer to it; rows that repeat this page_id are
@@ -140,6 +143,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         .mapInArrow(write, "record binary")
         .select(F.col("record").cast("string"))
         .write.option("lineSep", RECORD_END)
+        .option("compression", "gzip")
         .option("maxRecordsPerFile", FILE_RECORDS)
         .text(folder)
     )
