@@ -2,15 +2,15 @@
 
 Numeric inputs: nulls take the column median (interpolated, so the median of
 1, 2, 3, 10 is 2.5), then ``(x - mean) / population deviation`` over the filled
-column; a constant column becomes 0. Categorical inputs: nulls take the
-commonest value (smallest on ties, numerically for integer columns), then one
-indicator per value of the sorted vocabulary; a value unseen at fit time gets
-all zeros.
+column; a column that is constant at fit time is only centred. Categorical
+inputs: nulls take the commonest value (smallest on ties, numerically for integer
+columns), then one indicator per value of the sorted vocabulary; a value unseen at
+fit time gets all zeros.
 
 Fitting gathers only statistics and vocabularies on the driver. The fitted
-state is expressed as built-in Spark ML stages (an ``SQLTransformer`` of plain
-expressions and a ``VectorAssembler``) so it saves, reloads and scores with
-``PipelineModel`` alone, inside whole-stage code generation.
+state is expressed as built-in Spark ML stages, so it saves, reloads and scores
+with ``PipelineModel`` alone. Categories go through an index and a sparse
+indicator vector: the work per row does not grow with the vocabulary.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,34 +89,43 @@ class Preprocessing:
         out = []
         for s in self.numeric:
             x = f"coalesce(CAST({_quote(s.column)} AS DOUBLE), {_double(s.median)})"
-            if s.constant:
-                expr = f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) ELSE 0.0D END"
-            else:
-                expr = f"({x} - {_double(s.mean)}) / {_double(s.std)}"
-            out.append(expr)
+            centred = f"({x} - {_double(s.mean)})"
+            out.append(centred if s.constant else f"{centred} / {_double(s.std)}")
         return out
 
-    def _indicator_exprs(self) -> list[str]:
-        out = []
-        for s in self.categorical:
-            if s.integer:
-                filled = f"coalesce(CAST({_quote(s.column)} AS BIGINT), {int(s.mode)}L)"
-                out += [f"CASE WHEN {filled} = {int(v)}L THEN 1.0D ELSE 0.0D END" for v in s.vocabulary]
-            else:
-                filled = f"coalesce(CAST({_quote(s.column)} AS BINARY), {_text_literal(s.mode)})"
-                out += [f"CASE WHEN {filled} = {_text_literal(v)} THEN 1.0D ELSE 0.0D END" for v in s.vocabulary]
-        return out
+    def _filled_exprs(self) -> list[str]:
+        """Each category as text, nulls replaced by the commonest value."""
+        return [
+            f"coalesce(CAST({_quote(s.column)} AS STRING), CAST({_text_literal(str(s.mode))} AS STRING))"
+            for s in self._encoded()
+        ]
 
-    def slot_names(self) -> list[str]:
-        return [f"_x{i}" for i in range(len(self.feature_names))]
+    def _encoded(self) -> list[CategoricalStats]:
+        """Categorical columns that had any value at fit time."""
+        return [s for s in self.categorical if s.vocabulary]
+
+    def _select(self, exprs: dict[str, str]) -> SQLTransformer:
+        return SQLTransformer(statement=", ".join(["SELECT *", *[f"{e} AS {n}" for n, e in exprs.items()]]) + " FROM __THIS__")
 
     def stages(self) -> list:
-        exprs = self._numeric_exprs() + self._indicator_exprs()
-        slots = self.slot_names()
-        select = ", ".join(f"{e} AS {s}" for e, s in zip(exprs, slots))
-        statement = f"SELECT *, {select} FROM __THIS__" if select else "SELECT * FROM __THIS__"
-        assembler = VectorAssembler(inputCols=slots, outputCol=self.output_col, handleInvalid="keep")
-        return [SQLTransformer(statement=statement), assembler]
+        """Built-in stages that add the feature vector, numeric inputs first."""
+        # A column without any value at fit time has no statistics and adds nothing.
+        numeric = {f"_n{i}": f"coalesce({e}, 0.0D)" for i, e in enumerate(self._numeric_exprs())}
+        # Labels carry a prefix, as an indicator may not be named by empty text.
+        filled = {f"_t{i}": f"concat('=', {e})" for i, e in enumerate(self._filled_exprs())}
+        stages = [self._select(numeric | filled)]
+        vectors = [f"_v{i}" for i in range(len(filled))]
+        if filled:
+            indices = [f"_i{i}" for i in range(len(filled))]
+            indexers = [
+                StringIndexerModel.from_labels([f"={v}" for v in s.vocabulary], text, index, handleInvalid="keep")
+                for s, text, index in zip(self._encoded(), filled, indices)
+            ]
+            # The index after the vocabulary stands for unseen values; dropping it leaves them all zeros.
+            no_rows = SparkSession.active().createDataFrame([], ", ".join(f"{c} string" for c in filled))
+            layout = PipelineModel(indexers).transform(no_rows)
+            stages += [*indexers, OneHotEncoder(inputCols=indices, outputCols=vectors, dropLast=True).fit(layout)]
+        return stages + [VectorAssembler(inputCols=[*numeric, *vectors], outputCol=self.output_col, handleInvalid="keep")]
 
     def pipeline(self) -> PipelineModel:
         return PipelineModel(self.stages())
@@ -128,21 +137,25 @@ class Preprocessing:
 
     def wide(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Dense table: ``keep`` columns, then one column per feature named as in the layout."""
-        stage = self.stages()[0]
-        scored = stage.transform(df)
-        return scored.select(
-            *keep, *[F.col(s).alias(n) for s, n in zip(self.slot_names(), self.feature_names)]
-        )
+        exprs = self._numeric_exprs()
+        for s, filled in zip(self._encoded(), self._filled_exprs()):
+            exprs += [
+                f"CASE WHEN CAST({filled} AS BINARY) = {_text_literal(str(v))} THEN 1.0D ELSE 0.0D END" for v in s.vocabulary
+            ]
+        return df.select(*keep, *[F.expr(e).alias(n) for e, n in zip(exprs, self.feature_names)])
 
     def sparse_entries(self, df: DataFrame, key: str) -> DataFrame:
-        """One row per (key, feature) with a non-zero value."""
-        stage = self.stages()[0]
-        scored = stage.transform(df)
-        cells = F.array(
-            *[F.struct(F.lit(n).alias("feature"), F.col(s).alias("value")) for s, n in zip(self.slot_names(), self.feature_names)]
-        )
+        """One row per (key, feature) with a non-zero value; a row expands to one cell per input column."""
+        cells = [
+            F.struct(F.lit(f"num__{s.column}").alias("feature"), F.expr(e).alias("value"))
+            for s, e in zip(self.numeric, self._numeric_exprs())
+        ]
+        for s, e in zip(self._encoded(), self._filled_exprs()):
+            seen = F.expr(e).isin([str(v) for v in s.vocabulary])
+            cells.append(F.struct(F.concat(F.lit(f"cat__{s.column}_"), F.expr(e)).alias("feature"),
+                                  F.when(seen, 1.0).alias("value")))
         return (
-            scored.select(key, F.explode(cells).alias("_c"))
+            df.select(key, F.explode(F.array(*cells)).alias("_c"))
             .select(key, "_c.feature", "_c.value")
             .where(F.col("value").isNotNull() & (F.col("value") != 0.0))
         )
@@ -204,7 +217,8 @@ def fit_numeric(df: DataFrame, columns: Sequence[str]) -> list[NumericStats]:
     for i, c in enumerate(columns):
         lo, hi = row[f"lo{i}"], row[f"hi{i}"]
         constant = lo is None or lo == hi
-        out.append(NumericStats(c, medians.get(c), row[f"m{i}"], row[f"s{i}"], constant))
+        # The mean of equal numbers can be off by a rounding error, the number itself is not.
+        out.append(NumericStats(c, medians.get(c), lo if constant else row[f"m{i}"], row[f"s{i}"], constant))
     return out
 
 

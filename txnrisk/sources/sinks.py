@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> str:
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        # Keep text exactly: the CSV writer trims surrounding spaces unless told not to.
+        # Keep text exactly: the CSV writer trims surrounding spaces and escapes quotes by backslashes unless
+        # told not to. Empty text and NULL are both an empty field.
         writer = (
             writer.option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"')
+            .option("emptyValue", "")
         )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
