@@ -40,6 +40,7 @@ CASES = [
     ("time_features", C.time_features, C.TIME_FEATURES_SQL, ["TransactionId"], False),
     ("calendar_features", C.calendar_features, C.CALENDAR_FEATURES_SQL, ["TransactionId"], False),
     ("amount_transforms", C.amount_transforms, C.AMOUNT_TRANSFORMS_SQL, ["TransactionId"], False),
+    ("history_features", C.history_features, C.HISTORY_FEATURES_SQL, ["TransactionId"], False),
 ]
 
 
@@ -72,6 +73,8 @@ MODEL_CASES = [
     ("model_leaderboard", EV.model_leaderboard, EV.MODEL_LEADERBOARD_SQL, ["model_name"], False),
     ("monthly_backtest", EV.monthly_backtest, EV.MONTHLY_BACKTEST_SQL, ["model_name", "month"], False),
     ("score_stability", EV.score_stability, EV.SCORE_STABILITY_SQL, ["model_name"], False),
+    ("credit_score_bands", EV.credit_score_bands, EV.CREDIT_SCORE_BANDS_SQL, ["score_id"], False),
+    ("approval_tradeoff", EV.approval_tradeoff, EV.APPROVAL_TRADEOFF_SQL, ["model_name", "cutoff"], False),
     ("population_stability_index", EV.population_stability_index, EV.POPULATION_STABILITY_INDEX_SQL, ["measure"], False),
 ]
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators import customers, features
+from txnrisk.operators import customers, features, history
 from txnrisk.plans import reference_sql
 from txnrisk.sources import tables
 
@@ -65,6 +65,15 @@ def amount_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.amount_transforms(distinct(spark, data_dir, ["Amount"]), "Amount").select("TransactionId", "signed_log", "robust", "capped")
 
 
+def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's customer history up to that moment, as model inputs that know nothing of the future."""
+    timed = timed_transactions(spark, data_dir, ["CustomerId", "Amount"])
+    return history.history_features(timed).select(
+        "TransactionId", "prior_transactions", "total_transaction_amount", "avg_transaction_amount", "transaction_count",
+        "std_transaction_amount", "days_since_previous",
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL for the jobs above (tables registered as views).
 
@@ -131,3 +140,17 @@ SELECT TransactionId, sign(Amount) * ln(1 + abs(Amount)) AS signed_log,
        CASE WHEN q3 = q1 THEN Amount - med ELSE (Amount - med) / (q3 - q1) END AS robust,
        CASE WHEN Amount IS NOT NULL THEN least(greatest(Amount, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) END AS capped
 FROM t, q"""
+
+_BEFORE = "OVER (PARTITION BY CustomerId ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"
+
+HISTORY_FEATURES_SQL = f"""
+WITH t AS (SELECT *, CustomerId IS NOT NULL AND event_time IS NOT NULL AS known FROM {_Q.TIMED_TRANSACTIONS_SQL}),
+h AS (SELECT TransactionId, event_time, count(*) {_BEFORE} AS n, sum(Amount) {_BEFORE} AS total, avg(Amount) {_BEFORE} AS mean,
+             count(Amount) {_BEFORE} AS amounts, stddev_samp(Amount) {_BEFORE} AS deviation, max(event_time) {_BEFORE} AS latest
+      FROM t WHERE known)
+SELECT TransactionId, CAST(n AS BIGINT) AS prior_transactions,
+       CASE WHEN n > 0 THEN coalesce(total, 0) END AS total_transaction_amount, mean AS avg_transaction_amount,
+       CAST(CASE WHEN n > 0 THEN amounts END AS BIGINT) AS transaction_count,
+       CASE WHEN n > 0 THEN coalesce(deviation, 0) END AS std_transaction_amount,
+       CAST(floor((epoch_us(h.event_time) - epoch_us(latest)) / {_DAY_US}) AS BIGINT) AS days_since_previous
+FROM t LEFT JOIN h USING (TransactionId)"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions import times
+from txnrisk.models.scorecard import BASE_ODDS, BASE_SCORE, POINTS_TO_DOUBLE_ODDS
 from txnrisk.operators import metrics
 from txnrisk.operators.customers import with_event_time
 from txnrisk.operators.quantiles import exact_quantiles
@@ -21,10 +22,6 @@ LABEL = "is_high_risk"
 SCORE = "risk_probability"
 MODEL = "model_name"
 
-# Scorecard scaling of credit scores: 600 points at 50:1 good:bad odds, 20 points to double the odds.
-BASE_SCORE = 600.0
-BASE_ODDS = 50.0
-POINTS_TO_DOUBLE_ODDS = 20.0
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +144,27 @@ def credit_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def credit_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit scores on the scorecard's scale and lending bands from A (600 points and more) to E (below 480).
+
+    Probabilities are kept within 0.001 and 0.999, so that the odds stay finite.
+    """
+    p = F.least(F.greatest(F.col(SCORE), F.lit(0.001)), F.lit(0.999))
+    points = F.lit(BASE_SCORE) + F.lit(POINTS_TO_DOUBLE_ODDS) * F.log2((1 - p) / p / F.lit(BASE_ODDS))
+    score = F.col("credit_score")
+    return _scores(spark, data_dir).select(
+        "score_id", MODEL, "TransactionId", F.when(F.col(SCORE).isNotNull(), F.round(points).cast("int")).alias("credit_score")
+    ).withColumn(
+        "band",
+        F.when(score >= 600, "A").when(score >= 560, "B").when(score >= 520, "C").when(score >= 480, "D").when(score < 480, "E"),
+    )
+
+
+def approval_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every cut-off of each model, how many applications are approved and how many of them are bad."""
+    return metrics.approval_tradeoff(_scores(spark, data_dir), MODEL, LABEL, SCORE)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL for the jobs above (tables registered as views).
 
@@ -230,3 +248,20 @@ terms AS (SELECT tot.measure, nb, nc,
 agg AS (SELECT measure, CAST(any_value(nb) AS BIGINT) AS baseline_rows, CAST(any_value(nc) AS BIGINT) AS current_rows,
                sum((c - b) * ln(c / b)) AS psi FROM terms GROUP BY measure)
 SELECT measure, baseline_rows, current_rows, psi, {_PSI_STATUS} AS status FROM agg"""
+
+CREDIT_SCORE_BANDS_SQL = """
+WITH p AS (SELECT *, greatest(0.001, least(0.999, risk_probability)) AS p FROM risk_scores),
+s AS (SELECT *, CAST(round(600 + 20 * log2((1 - p) / p / 50)) AS INTEGER) AS credit_score FROM p)
+SELECT score_id, model_name, TransactionId, credit_score,
+       CASE WHEN credit_score >= 600 THEN 'A' WHEN credit_score >= 560 THEN 'B' WHEN credit_score >= 520 THEN 'C'
+            WHEN credit_score >= 480 THEN 'D' ELSE 'E' END AS band
+FROM s"""
+
+APPROVAL_TRADEOFF_SQL = """
+WITH c AS (SELECT DISTINCT model_name, risk_probability AS cutoff FROM risk_scores),
+a AS (SELECT c.model_name, c.cutoff, count(*) AS approved, count_if(is_high_risk = 1) AS bad
+      FROM c JOIN risk_scores r ON r.model_name = c.model_name AND r.risk_probability <= c.cutoff GROUP BY ALL),
+t AS (SELECT model_name, count(*) AS n, count_if(is_high_risk = 1) AS b FROM risk_scores GROUP BY model_name)
+SELECT model_name, cutoff, CAST(approved AS BIGINT) AS approved, approved / n AS approval_rate, CAST(bad AS BIGINT) AS bad_approved,
+       bad / approved AS bad_rate, (approved - bad) / nullif(n - b, 0) - bad / nullif(b, 0) AS separation
+FROM a JOIN t USING (model_name)"""
