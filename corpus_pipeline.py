@@ -16,6 +16,10 @@ from txnrisk.llm.storage import small_side, stored
 from txnrisk.llm.training_shards import shard_documents
 from txnrisk.sources.tables import read_table
 
+#: Least share of common five-word shingles, in percent, at which one of two documents is dropped. One changed
+#: word alters five shingles, so this is lower than a share of equal words would be.
+DUPLICATE_PERCENT = 80
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``rejected`` (doc_id); rows without an id stay."""
@@ -30,7 +34,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, and one row of each id."""
-    groups = stored(near_duplicate_groups(docs), "document-groups")
+    groups = stored(near_duplicate_groups(docs, DUPLICATE_PERCENT), "document-groups")
     repeated = small_side(
         stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     )

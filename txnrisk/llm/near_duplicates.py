@@ -3,9 +3,9 @@
 1. Every document becomes its set of five-word shingles, kept as a fingerprint and a signature of
    ``COORDINATES`` minima. Documents with equal sets collapse to one representative.
 2. Each representative is posted under its coordinate values. Values that nobody shares are
-   dropped. Two similar documents share at least ``MIN_MATCHES`` values, so both hold a common one
-   among their ``COORDINATES - MIN_MATCHES + 1`` rarest (prefix); a document with fewer shared
-   values than ``MIN_MATCHES`` is out at once, and long posting lists are skipped by all documents
+   dropped. Two similar documents share at least ``min_matches`` values, so both hold a common one
+   among their ``COORDINATES - min_matches + 1`` rarest (prefix); a document with fewer shared
+   values than ``min_matches`` is out at once, and long posting lists are skipped by all documents
    that have enough rarer values.
 3. Documents that meet in prefix lists form candidate families. Families are cut into blocks, and
    each pair of blocks is compared on full shingle sets. A pair of blocks emits a spanning
@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,8 @@ from txnrisk.llm.storage import small_side, stored
 from txnrisk.sources.tables import read_table
 
 COORDINATES = 32
-#: Of 32 coordinates, documents at 85 % similarity share 27 on average, and fewer than 18 once in
-#: about 20,000 pairs.
-MIN_MATCHES = 18
+#: Most pairs at the least similarity that may share too few coordinates to meet.
+MISSED_PAIRS = 1 / 20_000
 MIN_PERCENT = 85
 #: Documents and shingles in a block; a comparison holds two blocks in memory.
 BLOCK_DOCS = 100
@@ -38,6 +38,16 @@ BLOCK_SHINGLES = 400_000
 _KEYS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64)).reshape(2, -1)
 
 
+def min_matches(min_percent: int) -> int:
+    """Coordinates that all but ``MISSED_PAIRS`` of the pairs at ``min_percent`` similarity share."""
+    share, fewer = min_percent / 100, 0.0
+    for n in range(COORDINATES):
+        fewer += comb(COORDINATES, n) * share**n * (1 - share) ** (COORDINATES - n)
+        if fewer > MISSED_PAIRS:
+            return max(n, 1)
+    return COORDINATES
+
+
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One row of coordinate keys per non-empty set; equal keys mean equal minima of one coordinate."""
     flat = np.concatenate(sets)
@@ -125,16 +135,16 @@ def _compare_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _candidate_families(representatives: DataFrame) -> DataFrame:
+def _candidate_families(representatives: DataFrame, matches: int) -> DataFrame:
     """(node, component) of all representatives that meet another one in a prefix list."""
     posts = representatives.select("id", F.explode("keys").alias("key"))
     lengths = posts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    skipped = COORDINATES - MIN_MATCHES + 1
+    skipped = COORDINATES - matches + 1
     prefix = (
         posts.join(lengths, "key")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("shared"))
-        .where(F.size("shared") >= MIN_MATCHES)
+        .where(F.size("shared") >= matches)
         # Values held by one document alone are the rarest of all and fill the prefix first.
         .select("id", F.explode(F.expr(f"slice(shared, 1, {skipped - COORDINATES} + size(shared))")).alias("p"))
         .select("id", F.col("p.key").alias("key"))
@@ -165,7 +175,7 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
         .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")),
         "duplicate-representatives",
     )
-    families = stored(_candidate_families(representatives), "duplicate-families")
+    families = stored(_candidate_families(representatives, min_matches(min_percent)), "duplicate-families")
     members = families.join(representatives.select("id", "n_shingles"), F.col("id") == F.col("node"))
     cuts = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks")
