@@ -76,6 +76,17 @@ def test_budgets_are_met_to_the_word():
     assert (source_mixing.fit_budget(lengths, counts, 10**6) == counts).all()
 
 
+def test_short_and_long_texts_are_taken_alike():
+    # Made-up counts: every length is rare, as in a small source, then common.
+    lengths = np.unique(np.random.default_rng(0).lognormal(5.5, 0.8, 2000).astype(np.int64) + 10)
+    for times in (1, 100):
+        counts = np.full(len(lengths), times)
+        taken = source_mixing.fit_budget(lengths, counts, budget := int(0.8 * times * lengths.sum()))
+        assert taken @ lengths == budget
+        for some in (lengths < 300, (lengths >= 300) & (lengths < 1000), lengths >= 1000):
+            assert abs(taken[some].sum() / counts[some].sum() - 0.8) < 0.05
+
+
 def test_mix_follows_weights_and_repeats(spark, odd_docs, odd_rows, no_docs, monkeypatch):
     monkeypatch.setattr(source_mixing, "ORDERED_ROWS", 5)
     rows = [(i, prose(i, 20 + i % 3), None, f"s{i % 4}", 0) for i in range(400)]

@@ -1,9 +1,10 @@
 """Mixing sources to target weights by fitting word budgets exactly.
 
 Every source gets a budget in words. Whole copies of the source fill what they can. For the rest,
-documents are counted by exact length: the same share of every length is taken first, which
-keeps the source's mix of lengths, and bounded-knapsack dynamic programming over the lengths left
-closes the small remaining budget, usually to the word. Within a length, a seeded order of
+documents are counted by exact length: the same share of every length is taken first, with
+remainders carried from length to length, which keeps the source's mix of lengths at any size, and
+bounded-knapsack dynamic programming over the lengths left closes the small remaining budget,
+usually to the word. Within a length, a seeded order of
 documents decides. All of this works on counts; a document is read again only to be taken.
 """
 
@@ -20,8 +21,9 @@ from txnrisk.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 #: Words of the mix as a multiple of all words, and most copies of a document in it.
 SHARE, MAX_COPIES = 1.5, 2
-#: Largest budget in words that the dynamic programme closes; longest documents first fill the rest.
-KNAPSACK_WORDS = 30_000
+#: Words left open for the dynamic programme. The first room that closes to the word is used, as a small one
+#: leaves the mix of lengths alone.
+ROOMS = (500, 4_000, 25_000)
 #: Documents of one source and length that are ordered in one task.
 ORDERED_ROWS = 5_000
 
@@ -55,36 +57,61 @@ def source_targets(sized: DataFrame) -> DataFrame:
     )
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take for about ``budget`` words, never more than that."""
+def _even_share(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """About the same share of every length, together at most ``budget`` words.
+
+    From the longest down, each length gets the share that the words still open are of those still to come. So what
+    a long document takes too much or too little is spread over all shorter ones.
+    """
     taken = np.zeros(len(lengths), np.int64)
-    total = int(lengths @ counts)
-    if total <= budget or not total:
-        return counts.copy()
-    # Two of the longest documents' room stays open, so that the lengths left can fill it well.
-    spare = min(KNAPSACK_WORDS, 2 * int(lengths.max()))
-    taken += (counts * (max(budget - spare, 0) / total)).astype(np.int64)
-    left = budget - int(lengths @ taken)
+    rest, carried = int(lengths @ counts), 0.5
     for i in np.argsort(-lengths, kind="stable"):
-        if left > KNAPSACK_WORDS and taken[i] < counts[i] and lengths[i] <= left:
-            taken[i] += 1
-            left -= int(lengths[i])
+        length, count = int(lengths[i]), int(counts[i])
+        wanted = count * min(budget / rest, 1.0) + carried
+        rest -= length * count
+        # At least what the shorter documents cannot fill.
+        n = min(max(int(wanted), -((rest - budget) // length)), count, budget // length)
+        taken[i] = n
+        carried = min(max(wanted - n, 0.0), 1.0)
+        budget -= n * length
+    return taken
+
+
+def _fill(lengths: np.ndarray, free: np.ndarray, left: int) -> np.ndarray:
+    """Up to ``free`` documents of each length that make up ``left`` words, or as many below as can be."""
+    more = np.zeros(len(lengths), np.int64)
     # Bit n of the last entry says whether the items so far can make up n words.
     reachable, items, mask = [1], [], (1 << (left + 1)) - 1
     # In mixed order, as the first lengths tried are the likeliest to be taken.
-    for i in np.random.Generator(np.random.PCG64(0)).permutation(np.flatnonzero((taken < counts) & (lengths <= left))):
-        free, step = int(min(counts[i] - taken[i], left // lengths[i])), 1
-        while free > 0 and not reachable[-1] >> left & 1:
-            n = min(step, free)
+    for i in np.random.Generator(np.random.PCG64(0)).permutation(np.flatnonzero((free > 0) & (lengths <= left))):
+        most, step = int(min(free[i], left // lengths[i])), 1
+        while most > 0 and not reachable[-1] >> left & 1:
+            n = min(step, most)
             items.append((i, n))
             reachable.append((reachable[-1] | reachable[-1] << (n * int(lengths[i]))) & mask)
-            free, step = free - n, 2 * step
+            most, step = most - n, 2 * step
     rest = reachable[-1].bit_length() - 1
     for (i, n), before in zip(reversed(items), reversed(reachable[:-1]), strict=True):
         if not before >> rest & 1:
-            taken[i] += n
+            more[i] += n
             rest -= n * int(lengths[i])
-    return taken
+    return more
+
+
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take for about ``budget`` words, never more than that."""
+    if int(lengths @ counts) <= budget:
+        return counts.copy()
+    best, least = np.zeros(len(lengths), np.int64), budget + 1
+    for room in ROOMS:
+        taken = _even_share(lengths, counts, max(budget - room, 0))
+        taken += _fill(lengths, counts - taken, budget - int(lengths @ taken))
+        left = budget - int(lengths @ taken)
+        if left < least:
+            best, least = taken, left
+        if not left:
+            break
+    return best
 
 
 def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
