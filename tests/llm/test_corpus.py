@@ -107,6 +107,18 @@ def test_mix_follows_weights_and_repeats(spark, odd_docs, odd_rows, no_docs, mon
     assert source_mixing.mix_amounts(no_docs).count() == 0 and source_mixing.mix_documents(no_docs).count() == 0
 
 
+def test_repeated_rows_are_taken_in_part(spark, monkeypatch):
+    # Made-up sources of 30 words a text; in one of them a single row is repeated.
+    monkeypatch.setattr(source_mixing, "ORDERED_ROWS", 5)
+    rows = [(i if i % 3 else 0, prose(i if i % 3 else 0, 30), None, f"s{(i + 2) % 3}", 0) for i in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = source_mixing.mix_amounts(docs).toPandas()
+    repeated = mixed[mixed.doc_id == 0]
+    assert len(repeated) == 100 and 0 <= repeated.target.iloc[0] - repeated.taken.sum() < 30
+    copies = Counter(r.doc_id for r in source_mixing.mix_documents(docs).collect())
+    assert copies[0] == repeated.taken.sum() // 30
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 64, 1000, 4097])
 def test_draws_are_a_permutation(count):
     for key in (0, 5):

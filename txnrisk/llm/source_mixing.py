@@ -4,8 +4,9 @@ Every source gets a budget in words. Whole copies of the source fill what they c
 documents are counted by exact length: the same share of every length is taken first, with
 remainders carried from length to length, which keeps the source's mix of lengths at any size, and
 bounded-knapsack dynamic programming over the lengths left closes the small remaining budget,
-usually to the word. Within a length, a seeded order of
-documents decides. All of this works on counts; a document is read again only to be taken.
+usually to the word. Within a length, a seeded order of documents decides, and among rows that
+repeat a document their own numbers. All of this works on counts; a document is read again only to
+be taken.
 """
 
 from __future__ import annotations
@@ -123,16 +124,55 @@ def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(copies=copies, take=taken)
 
 
-def _sized(docs: DataFrame, seed: int) -> tuple[Column, Column, Column]:
-    size = F.size(words(F.col("text"))).cast("bigint").alias("size")
-    return F.to_json(F.struct("source")).alias("source_key"), size, F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
+def _sized(docs: DataFrame, seed: int, *columns: Column | str) -> DataFrame:
+    """A written table of ``columns`` and (source, source_key, size, draw, tie) per row of ``docs``.
+
+    ``draw`` depends on the document alone; ``tie`` tells rows apart that repeat it.
+    """
+    return stored(
+        docs.select(
+            *columns,
+            "source",
+            F.to_json(F.struct("source")).alias("source_key"),
+            F.size(words(F.col("text"))).cast("bigint").alias("size"),
+            F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+            F.xxhash64(F.monotonically_increasing_id()).alias("tie"),
+        ),
+        "mixing-sizes",
+    )
+
+
+def _last_taken(rows: DataFrame, order: str) -> DataFrame:
+    """Per source and length, the value ``last`` of the column ``order`` at which ``take`` of the ``n`` rows are reached.
+
+    ``equal`` rows have this value, and ``ties`` of them are needed. Large groups are cut into ranges of values, and
+    only the range with the last one is ordered, by distinct values.
+    """
+    key = ["source_key", "size"]
+    parts = F.ceil(F.col("n") / ORDERED_ROWS)
+    ranged = rows.withColumn("part", F.floor((F.col(order) / 2.0**64 + 0.5) * parts))
+    before = lambda by: F.coalesce(F.sum("rows").over(by.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    reached = (F.col("ahead") < F.col("take")) & (F.col("take") <= F.col("ahead") + F.col("rows"))
+    last_parts = (
+        ranged.groupBy(*key, "part", "take").agg(F.count("*").alias("rows"))
+        .withColumn("ahead", before(Window.partitionBy(*key).orderBy("part")))
+        .where(reached)
+        .select(*key, "part", F.col("ahead").alias("earlier"))
+    )
+    return (
+        ranged.join(small_side(stored(last_parts, "mixing-parts")), [*key, "part"])
+        .groupBy(*key, "part", "take", "earlier", order).agg(F.count("*").alias("rows"))
+        .withColumn("ahead", F.col("earlier") + before(Window.partitionBy(*key, "part").orderBy(order)))
+        .where(reached)
+        .select(*key, F.col(order).alias("last"), (F.col("take") - F.col("ahead")).alias("ties"), F.col("rows").alias("equal"))
+    )
 
 
 def mixing_plan(sized: DataFrame) -> DataFrame:
-    """One row per source and document length: copies of each document, and ``last_draw``, up to which a
-    document gets one more.
+    """One row per source and document length: copies of each document, and ``last_draw`` and ``last_tie``, up to
+    which a row gets one more.
 
-    ``sized`` holds (source, source_key, size, draw). Rows with equal draws are taken together.
+    ``sized`` holds (source, source_key, size, draw, tie).
     """
     key = ["source_key", "size"]
     counted = sized.where("size > 0").groupBy(*key).agg(F.count("*").alias("n"))
@@ -142,34 +182,28 @@ def mixing_plan(sized: DataFrame) -> DataFrame:
         .applyInPandas(_fit_source, "source_key string, size bigint, n bigint, source_size bigint, target double, copies int, take bigint"),
         "mixing-lengths",
     )
-    # Cut large groups of one length into ranges of draws, and order only the range with the last one.
-    parts = F.ceil(F.col("n") / ORDERED_ROWS)
-    part = F.floor((F.col("draw") / 2.0**64 + 0.5) * parts)
-    drawn = sized.join(small_side(fitted.where("take > 0 and take < n")), key).withColumn("part", part)
-    ahead = F.coalesce(F.sum("rows").over(Window.partitionBy(*key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    last_parts = (
-        drawn.groupBy(*key, "part", "take").agg(F.count("*").alias("rows")).withColumn("ahead", ahead)
-        .where("ahead < take and take <= ahead + rows")
-        .select(*key, "part", "ahead")
-    )
-    rank = F.row_number().over(Window.partitionBy(*key, "part").orderBy("draw"))
-    last = (
-        drawn.join(small_side(stored(last_parts, "mixing-parts")), [*key, "part"])
-        .withColumn("rank", F.col("ahead") + rank)
-        .where("rank = take")
-        .select(*key, F.col("draw").alias("last_draw"))
-    )
-    everyone = F.when(F.col("take") == F.col("n"), F.lit(2**63 - 1))
+    some = small_side(fitted.where("take > 0 and take < n").select(*key, "n", "take"))
+    draws = stored(_last_taken(sized.join(some, key), "draw"), "mixing-draws")
+    # Where a document's rows are needed in part, their own numbers are ordered in the same way.
+    split = small_side(draws.where("ties < equal").select(*key, F.col("last").alias("draw"), F.col("equal").alias("n"), F.col("ties").alias("take")))
+    ties = _last_taken(sized.join(split, [*key, "draw"]), "tie").select(*key, F.col("last").alias("last_tie"))
+    everyone = F.lit(2**63 - 1)
     return stored(
-        fitted.join(last, key, "left").select(
-            *key, "source_size", "target", "copies", F.coalesce(everyone, "last_draw").alias("last_draw")
+        fitted.join(draws.select(*key, F.col("last").alias("last_draw")), key, "left").join(ties, key, "left").select(
+            *key,
+            "source_size",
+            "target",
+            "copies",
+            F.when(F.col("take") == F.col("n"), everyone).otherwise(F.col("last_draw")).alias("last_draw"),
+            F.coalesce("last_tie", everyone).alias("last_tie"),
         ),
         "mixing-plan",
     )
 
 
 def _copies() -> Column:
-    return F.coalesce(F.col("copies") + F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False)).cast("int"), F.lit(0))
+    more = (F.col("draw") < F.col("last_draw")) | ((F.col("draw") == F.col("last_draw")) & (F.col("tie") <= F.col("last_tie")))
+    return F.coalesce(F.col("copies") + F.coalesce(more, F.lit(False)).cast("int"), F.lit(0))
 
 
 def mix_amounts(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -177,7 +211,7 @@ def mix_amounts(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     Null and empty texts have size 0 and are not taken. The null source is a source of its own.
     """
-    sized = stored(docs.select("doc_id", "source", *_sized(docs, seed)), "mixing-sizes")
+    sized = _sized(docs, seed, "doc_id")
     targets = stored(source_targets(sized), "mixing-targets")
     plan = mixing_plan(sized).drop("source_size", "target")
     return (
@@ -189,12 +223,10 @@ def mix_amounts(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: rows of ``docs`` as often as they are taken, with the same columns."""
-    sized = stored(docs.select("source", *_sized(docs, seed)), "mixing-sizes")
-    plan = mixing_plan(sized).select("source_key", "size", "copies", "last_draw")
-    kept = F.struct(*docs.columns).alias("kept")
+    sized = _sized(docs, seed, F.struct(*docs.columns).alias("kept"))
+    plan = mixing_plan(sized).select("source_key", "size", "copies", "last_draw", "last_tie")
     return (
-        docs.select(kept, *_sized(docs, seed))
-        .join(small_side(plan), ["source_key", "size"])
+        sized.join(small_side(plan), ["source_key", "size"])
         .select("kept", F.explode(F.array_repeat(F.lit(0), _copies())))
         .select("kept.*")
     )
