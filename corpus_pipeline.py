@@ -21,27 +21,30 @@ from txnrisk.sources.tables import read_table
 DUPLICATE_PERCENT = 80
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected`` (doc_id); rows without an id stay."""
-    ids = small_side(stored(rejected.select("doc_id").distinct(), "rejected-documents"))
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame, name: str) -> DataFrame:
+    """(key, doc): a written table of the rows of ``docs`` as structs, each with a number of its own.
+
+    Ids may be null or repeat with different texts; by these keys every row is judged alone.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("doc")), name)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject; of an id's rows, one rejected rejects all."""
-    return _without(docs, judge_quality(docs).where(~F.col("kept")))
+    """Drop the rows that the quality rules reject."""
+    keyed = _keyed(docs, "quality-rows")
+    judged = judge_quality(keyed.select(F.col("key").alias("doc_id"), "doc.text", "doc.lang", "doc.source"))
+    rejected = stored(judged.where(~F.col("kept")).select(F.col("doc_id").alias("key")), "rejected-rows")
+    return keyed.join(small_side(rejected), "key", "left_anti").select("doc.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one row of each id."""
-    groups = stored(near_duplicate_groups(docs, DUPLICATE_PERCENT), "document-groups")
-    repeated = small_side(
-        stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    )
-    kept = _without(docs, groups.where(~F.col("kept")))
-    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    first = F.min(F.struct(*docs.columns)).alias("row")
-    return once.union(kept.join(repeated, "doc_id").groupBy("doc_id").agg(first).select("row.*"))
+    """Keep one row of each near-duplicate group, that with the smallest id; null ids come last."""
+    keyed = _keyed(docs, "duplicate-rows")
+    groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "doc.text"), DUPLICATE_PERCENT)
+    ids = keyed.select("key", F.col("doc.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key")
+    kept = groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key").groupBy("component_id").agg(first)
+    return keyed.join(small_side(stored(kept.select("key"), "kept-rows")), "key", "left_semi").select("doc.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stages from raw documents to training shards."""
 
+from collections import Counter
+
 import corpus_pipeline
 from tests.llm.conftest import SCHEMA, prose
 from txnrisk.llm.near_duplicates import min_matches
@@ -20,3 +22,15 @@ def test_near_copies_from_80_percent_are_dropped(spark):
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()) == [1, 3, 4]
     assert [min_matches(p) for p in (80, 85, 100)] == [16, 18, 32]
+
+
+def test_rows_are_judged_one_by_one(spark):
+    # Made-up rows whose ids are null or repeat with different texts; "junk" has too few words.
+    texts = {i: prose(i, 100, 4000) for i in range(6)}
+    rows = [(None, texts[0]), (None, "junk"), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, "junk"), (8, texts[3]), (9, texts[0]), (9, texts[4])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA).repartition(3)
+    good = corpus_pipeline.quality_rules(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in good.collect()) == Counter(r for r in rows if r[1] != "junk")
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.near_dedup(spark, good, "").collect()]
+    assert Counter(left) == Counter([(9, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4])])
+    assert good.columns == docs.columns
