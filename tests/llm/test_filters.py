@@ -1,5 +1,7 @@
 """Quality rules, decontamination, URL rules and the two classifiers."""
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -109,3 +111,58 @@ def test_quality_model_separates_held_out_texts(spark, odd_docs, no_docs):
     assert quality_classifier.score_quality(odd_docs, weights).where("score between 0 and 1").count() == odd_docs.count()
     assert quality_classifier.score_quality(no_docs, weights).count() == 0
     assert not quality_classifier.fit_quality_model(sample.limit(0)).any()
+
+
+def plain_verdicts(measured):
+    """``kept`` by doc_id from rows of measures: fences of median and lower tenth, blended by the size of groups."""
+    least = {"symbols_per_word": 0.25, "duplicate_line_share": 0.3, "punctuation_share": 0.05, "capital_share": 0.05, "word_length": 1.5}
+    usable = [r for r in measured if r.n_words >= 10]
+
+    def fence(rows, ratio):
+        values = sorted(r[ratio] for r in rows if r[ratio] is not None)
+        if not values:
+            return None
+        at = lambda q: values[max(math.ceil(q * len(values)), 1) - 1]
+        return at(0.5) + max(18 * (at(0.5) - at(0.1)), least[ratio])
+
+    def mean(rows, ratio):
+        groups = Counter((r.lang, r.source) for r in rows)
+        fences = {g: fence([r for r in usable if (r.lang, r.source) == g], ratio) for g in groups}
+        total = sum(n for g, n in groups.items() if fences[g] is not None)
+        return sum(n * fences[g] for g, n in groups.items() if fences[g] is not None) / total if total else None
+
+    def blend(own, n, wider):
+        return wider if own is None or wider is None else (n * own + 10 * wider) / (n + 10)
+
+    kept = {}
+    for r in measured:
+        same_lang = [x for x in usable if x.lang == r.lang]
+        group = [x for x in same_lang if x.source == r.source]
+        beyond = False
+        for k in least if group else ():
+            limit = blend(fence(group, k), len(group), blend(mean(same_lang, k), len(same_lang), mean(usable, k)))
+            beyond |= r[k] is not None and limit is not None and r[k] > limit + 1e-12
+        kept[r.doc_id] = not r.base_failed and not beyond
+    return kept
+
+
+def test_verdicts_equal_plain_python(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(180):
+        text = prose(i, rng.randint(5, 60), 4000)
+        # Made-up junk: symbols, capitals, hyphens and very long words in some of the texts.
+        text = rng.choice([str] * 6 + [lambda t: t + " # $ %" * 9, str.upper, lambda t: t.replace("k", "--"), lambda t: t.replace(" ", "", 40)])(text)
+        rows.append((i, text, rng.choice(["en", "de", None]), rng.choice(["hot"] * 4 + ["rare", None]), 0))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    judged = judge_quality(docs)
+    expected = plain_verdicts(judged.join(docs.select("doc_id", "lang", "source"), "doc_id").collect())
+    assert {r.doc_id: r.kept for r in judged.collect()} == expected
+    assert 20 < sum(expected.values()) < 175
+
+
+def test_group_of_symbols_alone_gives_rows(spark):
+    rows = [(i, "+ - " * 8 + "= ~ " * i, "xx", "s", 0) for i in range(3)]
+    assert judge_quality(spark.createDataFrame(rows, SCHEMA)).count() == 3
+    rows += [(10 + i, prose(i, 50), "en", "s", 0) for i in range(20)]
+    assert {r.doc_id for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()} == set(range(10, 30))

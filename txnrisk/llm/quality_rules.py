@@ -19,20 +19,20 @@ from txnrisk.sources.tables import read_table
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-#: Ratio -> least distance of its fence from the group's median, so that a group of nearly equal
-#: documents does not reject ordinary variation.
+#: Ratio -> least distance of its fence from the group's median, for groups whose lower half hardly varies.
 RATIOS = {
     "symbols_per_word": 0.25,
     "duplicate_line_share": 0.3,
-    "punctuation_share": 0.15,
-    "capital_share": 0.3,
-    "word_length": 6.0,
+    "punctuation_share": 0.05,
+    "capital_share": 0.05,
+    "word_length": 1.5,
 }
 #: Fence: median + SPREADS * (median - 10th percentile). The lower half alone sets the spread, so
 #: junk in up to half of a group does not move it.
-SPREADS = 6.0
-#: Groups with fewer documents use their language's sketch, and failing that everybody's.
-MIN_GROUP = 100
+SPREADS = 18.0
+#: At this many documents, a group's own fence and the mean of its language weigh the same; so do a language's mean and
+#: that of all documents.
+EVEN_WEIGHT = 10
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -93,12 +93,14 @@ def _share(part: str, whole: str) -> Column:
 
 
 def _fences(sketched: DataFrame) -> DataFrame:
-    """Replace each ratio's sketch by its upper fence."""
+    """Replace each ratio's sketch by its upper fence, or null if no document has the ratio."""
     at = lambda name, q: F.expr(f"kll_sketch_get_quantile_double({name}, {q}D)")
     return sketched.withColumns(
         {
-            name: at(name, 0.5)
-            + F.greatest(SPREADS * (at(name, 0.5) - at(name, 0.1)), F.lit(least))
+            name: F.when(
+                F.expr(f"kll_sketch_get_n_double({name})") > 0,
+                at(name, 0.5) + F.greatest(SPREADS * (at(name, 0.5) - at(name, 0.1)), F.lit(least)),
+            )
             for name, least in RATIOS.items()
         }
     )
@@ -107,33 +109,29 @@ def _fences(sketched: DataFrame) -> DataFrame:
 def adaptive_fences(measured: DataFrame) -> DataFrame:
     """One row per (language, source): the upper fence of every ratio.
 
-    Sketches are built once per group with map-side partial sketches, then merged upwards to
-    languages and to the whole table for groups of fewer than ``MIN_GROUP`` documents.
+    Each task sketches its part of every group, and the partial sketches merge into one per group. The fewer documents
+    a group has, the more its fence follows the mean fence of its language's documents, and a rare language's follows
+    that of all documents.
     """
-    groups = stored(
-        measured.where(F.col("n_words") >= MIN_WORDS)
-        .groupBy("lang_key", "source_key")
-        .agg(F.count("*").alias("n"), *(F.expr(f"kll_sketch_agg_double({r})").alias(r) for r in RATIOS)),
-        "quality-sketches",
-    )
-    merged = [F.sum("n").alias("n"), *(F.expr(f"kll_merge_agg_double({r})").alias(r) for r in RATIOS)]
-    named = lambda df, prefix: _fences(df).select(
-        *(c for c in df.columns if c.endswith("_key")),
-        *(F.col(c).alias(f"{prefix}_{c}") for c in ["n", *RATIOS]),
+    own = stored(
+        _fences(
+            measured.where(F.col("n_words") >= MIN_WORDS)
+            .groupBy("lang_key", "source_key")
+            .agg(F.count("*").alias("n"), *(F.expr(f"kll_sketch_agg_double({r})").alias(r) for r in RATIOS))
+        ),
+        "quality-fences",
     )
-    every = named(groups.agg(*merged), "all")
-    by_lang = named(groups.groupBy("lang_key").agg(*merged), "lang")
-    joined = named(groups, "own").join(by_lang, "lang_key").join(F.broadcast(every))
-    return joined.select(
+    n = F.col("n")
+    means = lambda name: [F.sum("n").alias(f"{name}_n"), *((F.sum(n * F.col(r)) / F.sum(F.when(F.col(r).isNotNull(), n))).alias(f"{name}_{r}") for r in RATIOS)]
+    wider = own.groupBy("lang_key").agg(*means("lang")).join(F.broadcast(own.agg(*means("all"))))
+
+    def blend(fence: Column, count: Column, other: Column) -> Column:
+        return F.coalesce((count * fence + EVEN_WEIGHT * other) / (count + EVEN_WEIGHT), other)
+
+    return own.join(wider, "lang_key").select(
         "lang_key",
         "source_key",
-        *(
-            F.when(F.col("own_n") >= MIN_GROUP, F.col(f"own_{r}"))
-            .when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{r}"))
-            .otherwise(F.col(f"all_{r}"))
-            .alias(f"max_{r}")
-            for r in RATIOS
-        ),
+        *(blend(F.col(r), n, blend(F.col(f"lang_{r}"), F.col("lang_n"), F.col(f"all_{r}"))).alias(f"max_{r}") for r in RATIOS),
     )
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from txnrisk.llm.storage import small_side, stored
+from txnrisk.llm.storage import keyed_rows, small_side, stored
 from txnrisk.llm.text import words
 from txnrisk.sources.tables import read_table
 
@@ -124,21 +124,18 @@ def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(copies=copies, take=taken)
 
 
-def _sized(docs: DataFrame, seed: int, *columns: Column | str) -> DataFrame:
-    """A written table of ``columns`` and (source, source_key, size, draw, tie) per row of ``docs``.
+def _sized(docs: DataFrame, seed: int, number: Column, *columns: str) -> DataFrame:
+    """``columns`` and (source, source_key, size, draw, tie) per row of ``docs``.
 
-    ``draw`` depends on the document alone; ``tie`` tells rows apart that repeat it.
+    ``draw`` depends on the document alone; ``tie``, made of the row's ``number``, tells rows apart that repeat it.
     """
-    return stored(
-        docs.select(
-            *columns,
-            "source",
-            F.to_json(F.struct("source")).alias("source_key"),
-            F.size(words(F.col("text"))).cast("bigint").alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-            F.xxhash64(F.monotonically_increasing_id()).alias("tie"),
-        ),
-        "mixing-sizes",
+    return docs.select(
+        *columns,
+        "source",
+        F.to_json(F.struct("source")).alias("source_key"),
+        F.size(words(F.col("text"))).cast("bigint").alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+        F.xxhash64(number).alias("tie"),
     )
 
 
@@ -211,7 +208,7 @@ def mix_amounts(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     Null and empty texts have size 0 and are not taken. The null source is a source of its own.
     """
-    sized = _sized(docs, seed, "doc_id")
+    sized = stored(_sized(docs, seed, F.monotonically_increasing_id(), "doc_id"), "mixing-sizes")
     targets = stored(source_targets(sized), "mixing-targets")
     plan = mixing_plan(sized).drop("source_size", "target")
     return (
@@ -222,13 +219,17 @@ def mix_amounts(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: rows of ``docs`` as often as they are taken, with the same columns."""
-    sized = _sized(docs, seed, F.struct(*docs.columns).alias("kept"))
-    plan = mixing_plan(sized).select("source_key", "size", "copies", "last_draw", "last_tie")
+    """The mix itself: rows of ``docs`` as often as they are taken, with the same columns.
+
+    Sizes are counted once for the plan and again while taking, which is cheaper than to keep the texts with them.
+    """
+    rows = keyed_rows(docs).select("key", "doc", "doc.doc_id", "doc.text", "doc.source")
+    plan = mixing_plan(stored(_sized(rows, seed, F.col("key")), "mixing-sizes"))
     return (
-        sized.join(small_side(plan), ["source_key", "size"])
-        .select("kept", F.explode(F.array_repeat(F.lit(0), _copies())))
-        .select("kept.*")
+        _sized(rows, seed, F.col("key"), "doc")
+        .join(small_side(plan.select("source_key", "size", "copies", "last_draw", "last_tie")), ["source_key", "size"])
+        .select("doc", F.explode(F.array_repeat(F.lit(0), _copies())))
+        .select("doc.*")
     )
 
 

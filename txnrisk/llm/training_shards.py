@@ -39,8 +39,9 @@ RECORD = np.dtype(
     [("doc_id", "<i8"), ("nth", "<u4"), ("n_tokens", "<u4"), ("ids", "<u2", SEQUENCE_TOKENS), ("line_end", "u1")]
 )
 NO_ID = -(2**63)
-#: Documents for each shard, on average; at 600 words each a shard takes about 6 MB.
-SHARD_DOCUMENTS = 2_000
+#: Size that shards are planned for, from the bytes of text that a token takes on average.
+SHARD_BYTES = 32 << 20
+TOKEN_BYTES = 3
 #: Sequences that one task may number.
 TASK_NUMBERS = 1 << 28
 ROUNDS = 4
@@ -93,7 +94,7 @@ def _steady_splits(spark: SparkSession):
 
 
 def write_shards(
-    docs: DataFrame, folder: str, tokenizer_path: str, key: int = 0, shard_documents: int = SHARD_DOCUMENTS
+    docs: DataFrame, folder: str, tokenizer_path: str, key: int = 0, shard_bytes: int = SHARD_BYTES
 ) -> None:
     """Write the sequences of ``docs`` (doc_id, text) to ``folder``/shard=N, one file each.
 
@@ -102,7 +103,9 @@ def write_shards(
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(tokenizer_path))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    n_shards = max(-(-rows.count() // shard_documents), 1)
+    sequences = F.ceil((F.octet_length("text") / TOKEN_BYTES + 1) / SEQUENCE_TOKENS)
+    planned = rows.agg(F.sum(F.coalesce(sequences, F.lit(1)))).first()[0] or 0
+    n_shards = max(-(-planned * RECORD.itemsize // shard_bytes), 1)
 
     with _steady_splits(spark):
         numbers = max(rows.rdd.getNumPartitions(), 1) * TASK_NUMBERS
@@ -130,8 +133,9 @@ def write_shards(
 
         (
             rows.mapInArrow(encode, "draw bigint, record binary")
-            .withColumn("shard", F.floor(F.col("draw") / F.lit(float(numbers)) * n_shards))
-            .repartition(n_shards, "shard")
+            .withColumn("shard", F.floor(F.col("draw") / F.lit(float(numbers)) * n_shards).cast("int"))
+            # One task a shard.
+            .repartitionById(n_shards, "shard")
             .sortWithinPartitions("shard", "draw")
             .select(F.col("record").cast("string"), "shard")
             .write.partitionBy("shard")
