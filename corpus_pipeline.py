@@ -12,7 +12,7 @@ from txnrisk.llm.decontamination import without_benchmark
 from txnrisk.llm.near_duplicates import near_duplicate_groups
 from txnrisk.llm.quality_rules import judge_quality
 from txnrisk.llm.source_mixing import mix_documents
-from txnrisk.llm.storage import small_side, stored
+from txnrisk.llm.storage import keyed_rows, small_side, stored
 from txnrisk.llm.training_shards import shard_documents
 from txnrisk.sources.tables import read_table
 
@@ -21,17 +21,9 @@ from txnrisk.sources.tables import read_table
 DUPLICATE_PERCENT = 80
 
 
-def _keyed(docs: DataFrame, name: str) -> DataFrame:
-    """(key, doc): a written table of the rows of ``docs`` as structs, each with a number of its own.
-
-    Ids may be null or repeat with different texts; by these keys every row is judged alone.
-    """
-    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("doc")), name)
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the rows that the quality rules reject."""
-    keyed = _keyed(docs, "quality-rows")
+    keyed = keyed_rows(docs)
     judged = judge_quality(keyed.select(F.col("key").alias("doc_id"), "doc.text", "doc.lang", "doc.source"))
     rejected = stored(judged.where(~F.col("kept")).select(F.col("doc_id").alias("key")), "rejected-rows")
     return keyed.join(small_side(rejected), "key", "left_anti").select("doc.*")
@@ -39,7 +31,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group, that with the smallest id; null ids come last."""
-    keyed = _keyed(docs, "duplicate-rows")
+    keyed = keyed_rows(docs)
     groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "doc.text"), DUPLICATE_PERCENT)
     ids = keyed.select("key", F.col("doc.doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key")
