@@ -2,20 +2,17 @@
 
 Exact quantiles interpolate linearly at 0-based position ``p * (n - 1)`` of the
 sorted values (so the median of 1, 2, 3, 10 is 2.5). They are computed without
-holding a group's values in one task: values are counted, ranked with the
-bucketed running totals of :mod:`txnrisk.operators.ordering`, and only the order
-statistics at the wanted positions are picked out.
+ordering the values: a quantile sketch gives each wanted rank a bracket of values that holds it, a second
+pass counts all values outside the brackets, and only those inside are ordered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.ordering import running_totals
-
 
 def long_form(df: DataFrame, columns: Sequence[str], name: str = "column", value: str = "value") -> DataFrame:
     """Unpivot ``columns`` into (name, value) rows as doubles, keeping nulls."""
@@ -32,16 +29,44 @@ def long_form(df: DataFrame, columns: Sequence[str], name: str = "column", value
     return stacked.select(f"_cell.{name}", f"_cell.{value}")
 
 
-def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """Distinct non-null values per group with their multiplicity ``_n``."""
+def _present(df: DataFrame, value_col: str) -> Column:
     present = F.col(value_col).isNotNull()
     if df.schema[value_col].dataType.typeName() in ("double", "float"):
         present = present & ~F.isnan(F.col(value_col))
-    return (
-        df.where(present)
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_n"))
+    return present
+
+
+def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Distinct non-null values per group with their multiplicity ``_n``."""
+    return df.where(_present(df, value_col)).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+
+
+# Cells between the quantiles that brackets are made of; a bracket takes about four of them. The sketch's error is a
+# tenth of a cell, so a cell on each side covers it.
+CELLS, SKETCH_ACCURACY = 1_000, 10_000
+
+
+def _brackets(present: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:
+    """Per group its size ``n`` and, for the i-th probability, values ``_low{i}`` and ``_high{i}`` around its ranks.
+
+    Null means no limit. The ranks are ``_lo{i}`` and ``_hi{i}``, the values between which the quantile lies.
+    """
+    cells = [i / CELLS for i in range(1, CELLS)]
+    sketch = present.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value_col, cells, SKETCH_ACCURACY).alias("_cells")
     )
+    ranks = {}
+    for i, p in enumerate(probs):
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        ranks |= {f"_lo{i}": F.floor(position), f"_hi{i}": F.ceil(position), f"_frac{i}": position - F.floor(position)}
+    edge = lambda at: F.get("_cells", at.cast("int"))
+    limits = {}
+    for i in range(len(probs)):
+        limits[f"_low{i}"] = edge(F.floor(F.col(f"_lo{i}") * CELLS / F.col("n")) - 2)
+        limits[f"_high{i}"] = edge(F.ceil((F.col(f"_hi{i}") + 1) * CELLS / F.col("n")))
+    found = sketch.withColumns(ranks).withColumns(limits).drop("_cells")
+    # A sketch merged anew after a failure could give other brackets.
+    return F.broadcast(present.sparkSession.createDataFrame(found.collect(), found.schema))
 
 
 def exact_quantiles(
@@ -52,42 +77,37 @@ def exact_quantiles(
     Returns one row per group and probability: group columns, ``p``, ``value``
     and ``n`` (the non-null count). Groups with no values get no rows.
     """
-    group_cols = list(group_cols)
-    counts = value_counts(df, group_cols, value_col)
-    ranked = running_totals(counts, group_cols, [value_col], ["_n"])
-    sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("n"))
-    targets = (
-        sizes.select(*group_cols, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-        .withColumn("_pos", F.col("p") * (F.col("n") - 1))
-        .withColumn("_lo", F.floor("_pos").cast("long"))
-        .withColumn("_hi", F.ceil("_pos").cast("long"))
-        .withColumn("_frac", F.col("_pos") - F.col("_lo"))
-    )
-    wanted = targets.select(
-        *group_cols,
-        "p",
-        F.explode(F.array(F.struct(F.lit("lo").alias("which"), F.col("_lo").alias("k")),
-                          F.struct(F.lit("hi").alias("which"), F.col("_hi").alias("k")))).alias("_t"),
-    ).select(*group_cols, "p", "_t.which", "_t.k")
-    cond = (F.col("_v._n_before") <= F.col("_w.k")) & (F.col("_w.k") < F.col("_v._n_before") + F.col("_v._n"))
-    for g in group_cols:
-        cond = cond & (F.col(f"_v.{g}") == F.col(f"_w.{g}"))
-    picked = ranked.alias("_v").join(F.broadcast(wanted.alias("_w")), cond).select(
-        *[F.col(f"_w.{g}").alias(g) for g in group_cols],
-        F.col("_w.p").alias("p"),
-        F.col("_w.which").alias("which"),
-        F.col(f"_v.{value_col}").alias("_value"),
+    group_cols, value, places = list(group_cols), F.col(value_col), range(len(probs))
+    present = df.where(_present(df, value_col)).select(*group_cols, value_col)
+    brackets = _brackets(present, group_cols, value_col, probs)
+    tagged = present.join(brackets, group_cols) if group_cols else present.crossJoin(brackets)
+    # Limits passed so far: the number grows with the value, and more lower than upper ones mean a place in a bracket.
+    lows = sum((F.coalesce(F.col(f"_low{i}") <= value, F.lit(True)).cast("int") for i in places), F.lit(0))
+    highs = sum((F.coalesce(F.col(f"_high{i}") < value, F.lit(False)).cast("int") for i in places), F.lit(0))
+    counts = (
+        tagged.select(*group_cols, (lows + highs).alias("_part"), F.when(lows > highs, value).alias("_value"))
+        .groupBy(*group_cols, "_part", "_value")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    stats = picked.groupBy(*group_cols, "p").agg(
-        F.max(F.when(F.col("which") == "lo", F.col("_value"))).alias("_vlo"),
-        F.max(F.when(F.col("which") == "hi", F.col("_value"))).alias("_vhi"),
+    earlier = lambda by: by.rowsBetween(Window.unboundedPreceding, -1)
+    within = earlier(Window.partitionBy(*group_cols, "_part").orderBy("_value"))
+    # At most two parts per probability and one more.
+    parts = counts.groupBy(*group_cols, "_part").agg(F.sum("_n").alias("_size"))
+    offsets = parts.select(*group_cols, "_part", F.coalesce(F.sum("_size").over(earlier(Window.partitionBy(*group_cols).orderBy("_part"))), F.lit(0)).alias("_offset"))
+    ranked = (
+        counts.withColumn("_within", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+        .join(offsets, [*group_cols, "_part"])
+        .withColumn("_first", F.col("_offset") + F.col("_within"))
+        .where(F.col("_value").isNotNull())
     )
-    return stats.join(targets.select(*group_cols, "p", "n", "_frac"), [*group_cols, "p"]).select(
-        *group_cols,
-        "p",
-        (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("value"),
-        "n",
+    ranked = ranked.join(brackets, group_cols) if group_cols else ranked.crossJoin(brackets)
+    at = lambda rank: F.max(F.when((F.col("_first") <= F.col(rank)) & (F.col(rank) < F.col("_first") + F.col("_n")), F.col("_value")))
+    picked = ranked.groupBy(*group_cols, "n", *(f"_frac{i}" for i in places)).agg(
+        *(at(f"{side}{i}").alias(f"_at{side}{i}") for i in places for side in ("_lo", "_hi"))
     )
+    result = lambda i: F.col(f"_at_lo{i}") + F.col(f"_frac{i}") * (F.col(f"_at_hi{i}") - F.col(f"_at_lo{i}"))
+    rows = F.array(*(F.struct(F.lit(float(p)).alias("p"), result(i).alias("value")) for i, p in enumerate(probs)))
+    return picked.select(*group_cols, "n", F.explode(rows).alias("_q")).select(*group_cols, "_q.p", "_q.value", "n")
 
 
 def quantile_columns(
