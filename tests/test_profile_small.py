@@ -1,6 +1,7 @@
+import numpy as np
 import pytest
 
-from txnrisk.operators import profile
+from txnrisk.operators import features, profile
 
 
 def _values(spark, xs):
@@ -63,3 +64,27 @@ def test_rate_by_quantile_keeps_ties_together(spark):
     assert (out[1].lower, out[1].upper, out[1].transactions) == (None, 2.5, 4)
     assert (out[2].lower, out[2].upper, out[2].transactions, out[2].frauds) == (2.5, None, 4, 2)
     assert out[2].fraud_rate == 0.5
+
+
+def test_density_equals_the_sum_over_all_values(spark):
+    rng = np.random.default_rng(0)
+    values = np.concatenate([rng.normal(size=900) * 50, np.exp(3 * rng.normal(size=200)), [1e4, 3e4, 3e4]])
+    df = spark.createDataFrame([(float(v), 1.0) for v in values], "a double, constant double")
+    rows = profile.kernel_density(df, ["a", "constant"]).orderBy("k").collect()
+    assert [r.column for r in rows] == ["a"] * 200
+    width = np.std(values, ddof=1) * len(values) ** -0.2
+    distances = (np.array([r.grid for r in rows])[:, None] - values) / width
+    expected = np.exp(-0.5 * distances**2).sum(axis=1) / np.sqrt(2 * np.pi) / width / len(values)
+    np.testing.assert_allclose([r.density for r in rows], expected, rtol=1e-8, atol=1e-290)
+
+
+def test_columns_without_values_keep_their_outlier_row(spark):
+    df = spark.createDataFrame([(float(v), None) for v in (1, 2, 3, 4, 100)], "a double, b double")
+    rows = {r.column: tuple(r)[1:] for r in profile.outlier_counts(df, ["a", "b"]).collect()}
+    assert rows == {"a": (2.0, 4.0, 2.0, -1.0, 7.0, 0, 1, 0.2), "b": (None, None, None, None, None, 0, 0, None)}
+
+
+def test_transforms_of_null_amounts_keep_all_rows(spark):
+    df = spark.createDataFrame([("t1", None), ("t2", None)], "TransactionId string, Amount double")
+    rows = features.amount_transforms(df).collect()
+    assert sorted((r.TransactionId, r.signed_log, r.robust, r.capped) for r in rows) == [("t1", None, None, None), ("t2", None, None, None)]

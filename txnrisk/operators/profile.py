@@ -212,11 +212,19 @@ def histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+# Kernel sums work on cells of this share of the bandwidth and on sums of powers up to TERMS of the places in a cell.
+# Left-out terms are less than a hundred-millionth of the kernel wherever it is above zero in double precision.
+CELL_SHARE, TERMS = 1 / 8, 16
+# Bandwidths from a value at which its kernel is zero in double precision.
+KERNEL_REACH = 39
+
+
 def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid with Scott's bandwidth, also scaled to histogram counts.
 
-    Each distinct value is weighted by its multiplicity and evaluated against the
-    broadcast grid, so the work is spread over the distinct values.
+    With a value at ``c + v`` and a grid point at ``c + u``, in bandwidths, the kernel is
+    ``exp(-u^2 / 2) * exp(-v^2 / 2) * sum((u * v)^m / m!)``. So values are summed once per cell, as powers of ``v``, and
+    only these sums meet the grid: the work grows with the values, not with values times points.
     """
     cells = long_form(df, columns)
     stats = cells.groupBy("column").agg(
@@ -227,23 +235,43 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
     ).where((F.col("n") >= 2) & (F.col("hi") > F.col("lo")))
     layout = histogram_layout(df, columns).select("column", F.col("width").alias("w"))
     params = stats.join(layout, "column").withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2))
-    grid = params.select(
-        "column", "n", "h", "w",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"),
-        "lo", "hi",
-    ).withColumn("grid", F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / (points - 1))
-    counts = value_counts(cells, ["column"], "value")
-    z = (F.col("grid") - F.col("value")) / F.col("h")
-    terms = counts.join(F.broadcast(grid.select("column", "k", "grid", "h")), "column").groupBy("column", "k").agg(
-        F.sum(F.col("_n") * F.exp(-0.5 * z * z)).alias("_kernel_sum")
+    params = params.withColumn("step", (F.col("hi") - F.col("lo")) / (points - 1))
+    # One row per column.
+    params = F.broadcast(df.sparkSession.createDataFrame(params.collect(), params.schema))
+
+    width = F.col("h") * CELL_SHARE
+    centre = F.col("lo") + (F.col("cell") + 0.5) * width
+    term = F.exp(-0.5 * F.col("v") * F.col("v"))
+    powers = []
+    for m in range(TERMS + 1):
+        powers.append(F.sum(term).alias(f"m{m}"))
+        term = term * F.col("v") / (m + 1)
+    summed = (
+        cells.where(F.col("value").isNotNull()).join(params, "column")
+        .withColumn("cell", F.floor((F.col("value") - F.col("lo")) / width))
+        .select("column", "cell", ((F.col("value") - centre) / F.col("h")).alias("v"))
+        .groupBy("column", "cell").agg(*powers)
+    )
+    place = lambda reach: (centre + reach * F.col("h") - F.col("lo")) / F.col("step")
+    first, last = F.greatest(F.ceil(place(-KERNEL_REACH)), F.lit(0)), F.least(F.floor(place(KERNEL_REACH)), F.lit(points - 1))
+    reached = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+    polynomial = F.col(f"m{TERMS}")
+    for m in reversed(range(TERMS)):
+        polynomial = polynomial * F.col("u") + F.col(f"m{m}")
+    terms = (
+        summed.join(params, "column").withColumn("k", F.explode(reached))
+        .withColumn("u", (F.col("lo") + F.col("k") * F.col("step") - centre) / F.col("h"))
+        .groupBy("column", "k").agg(F.sum(F.exp(-0.5 * F.col("u") * F.col("u")) * polynomial).alias("_kernel_sum"))
     )
     norm = 1.0 / math.sqrt(2.0 * math.pi)
-    return grid.join(terms, ["column", "k"]).select(
+    grid = params.withColumn("k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(points - 1).cast("bigint"))))
+    total = F.coalesce("_kernel_sum", F.lit(0.0)) * norm / F.col("h")
+    return grid.join(terms, ["column", "k"], "left").select(
         "column",
         F.col("k").cast("int"),
-        "grid",
-        (F.col("_kernel_sum") * norm / (F.col("n") * F.col("h"))).alias("density"),
-        (F.col("_kernel_sum") * norm / F.col("h") * F.col("w")).alias("scaled"),
+        (F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("grid"),
+        (total / F.col("n")).alias("density"),
+        (total * F.col("w")).alias("scaled"),
     )
 
 
@@ -338,7 +366,10 @@ def box_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFram
 
 
 def outlier_counts(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
-    """IQR fences per column with counts strictly below and above and the outlier share."""
+    """IQR fences per column with counts strictly below and above and the outlier share.
+
+    A column without values has counts of 0 and nothing else.
+    """
     cells = long_form(df, columns).where(F.col("value").isNotNull())
     q = quantile_columns(df, columns, [0.25, 0.75], ["q1", "q3"])
     fences = q.select(
@@ -351,9 +382,10 @@ def outlier_counts(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> Dat
         F.count_if(F.col("value") < F.col("lower_fence")).alias("below"),
         F.count_if(F.col("value") > F.col("upper_fence")).alias("above"),
     )
-    return fences.join(agg, "column").select(
+    listed = _column_list(df.sparkSession, columns).join(fences.join(agg, "column"), "column", "left")
+    return listed.select(
         "column", "q1", "q3", "iqr", "lower_fence", "upper_fence",
-        F.col("below").cast("long"), F.col("above").cast("long"),
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("below", "above")),
         ((F.col("below") + F.col("above")) / F.col("n")).alias("outlier_share"),
     )
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import ingest
 from txnrisk.plans import reference_sql
-from txnrisk.session import run_dir
+from txnrisk.session import job_dir, run_dir
 from txnrisk.sources import tables
-from txnrisk.sources.sinks import write_table
+from txnrisk.sources.sinks import latest_finished, mark_finished, write_table
 
 
 def ingest_frame(raw: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -22,15 +22,29 @@ def ingest_frame(raw: DataFrame, out_dir: str) -> tuple[str, str]:
     return clean, quarantine
 
 
+def _ingest(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    out = run_dir(spark, data_dir, "ingest")
+    paths = ingest_frame(tables.transactions(spark, data_dir), out)
+    mark_finished(spark, out)
+    return paths
+
+
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the export with its declared schema, write clean and quarantine tables, return the clean one."""
-    clean, _ = ingest_frame(tables.transactions(spark, data_dir), run_dir(spark, data_dir, "ingest"))
-    return spark.read.parquet(clean)
+    """Read the export with its declared schema, write clean and quarantine tables, return the clean one.
+
+    The tables replace those of earlier runs as the current ones, which readers find by ``current_transactions``.
+    """
+    return spark.read.parquet(_ingest(spark, data_dir)[0])
 
 
 def quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, quarantine = ingest_frame(tables.transactions(spark, data_dir), run_dir(spark, data_dir, "ingest"))
-    return spark.read.parquet(quarantine)
+    return spark.read.parquet(_ingest(spark, data_dir)[1])
+
+
+def current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table of the last finished ingestion; ingests first if there is none."""
+    run = latest_finished(spark, job_dir(spark, data_dir, "ingest"))
+    return spark.read.parquet(f"{run}/clean") if run else ingest_transactions(spark, data_dir)
 
 
 # DuckDB reference SQL of the clean table.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk import __version__
 
@@ -61,3 +63,11 @@ def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
 def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A new folder for one run of a job, so that a later run never replaces what an earlier one returned."""
     return job_dir(spark, data_dir, *parts, f"run-{uuid.uuid4().hex[:12]}")
+
+
+def fingerprint(df: DataFrame, *settings) -> str:
+    """Digest of what a fit depends on: the files of ``df`` with sizes and times of change, settings, and the release."""
+    file = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
+    files = df.select(*file).distinct().agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    key = json.dumps([[str(x) for x in files], settings, __version__])
+    return hashlib.sha1(key.encode()).hexdigest()[:16]

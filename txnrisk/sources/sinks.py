@@ -7,7 +7,9 @@ duplicates, what an earlier attempt left behind.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> str:
@@ -36,3 +38,19 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def mark_finished(spark: SparkSession, run: str) -> None:
+    """Record that everything below the folder ``run`` is written."""
+    write_table(spark.range(1).select(F.current_timestamp().alias("finished_at"), F.lit(run).alias("path")), f"{run}/finished")
+
+
+def latest_finished(spark: SparkSession, job: str) -> str | None:
+    """Folder of the run below ``job`` that finished last; None if there is none."""
+    try:
+        runs = spark.read.parquet(f"{job}/run-*/finished")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return runs.agg(F.max_by("path", "finished_at")).first()[0]
