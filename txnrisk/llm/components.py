@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from txnrisk.llm.storage import stored
 
+#: Parts into which the edges of every node are dealt.
+HUB_PARTS = 256
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for all ends of ``edges`` (a, b): the smallest node reachable.
@@ -13,18 +16,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two contractions. The first ties every larger neighbour of a node to the node's
     smallest neighbour, the second does so for smaller ones. Both keep the components, and the
     edges become one star per component after a number of passes that grows with the logarithm of the
-    longest chain. Minima are taken map-side, so a hub with very many edges is no hot group.
+    longest chain. A node's edges are dealt into ``HUB_PARTS`` parts, so a hub with very many of
+    them is spread over tasks; only one minimum per part meets in one place.
     """
     both = lambda e: e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = lambda e: e.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    dealt = lambda e: e.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(HUB_PARTS)))
+    least = lambda e: (
+        e.groupBy("a", "part")
+        .agg(F.min("b").alias("m"))
+        .withColumn("m", F.least("a", F.min("m").over(Window.partitionBy("a"))))
+    )
     ends = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges, state = stored(ends.distinct(), "edges"), None
     while True:
-        around = both(edges)
-        up = around.join(least(around), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        up = stored(up.distinct(), "edges")
+        around = dealt(both(edges))
+        up = around.join(least(around), ["a", "part"]).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        up = dealt(stored(up.distinct(), "edges"))
         roots = least(up)
-        down = up.join(roots, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        down = up.join(roots, ["a", "part"]).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(down.union(roots.select("a", F.col("m").alias("b"))).distinct(), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:

@@ -7,10 +7,14 @@
    among their ``COORDINATES - min_matches + 1`` rarest (prefix); a document with fewer shared
    values than ``min_matches`` is out at once, and long posting lists are skipped by all documents
    that have enough rarer values.
-3. Documents that meet in prefix lists form candidate families. Families are cut into blocks, and
-   each pair of blocks is compared on full shingle sets. A pair of blocks emits a spanning
-   forest of its links, never all pairs.
-4. The forests' connected components are the groups.
+3. Documents that meet in prefix lists form loose families. Within them the values that two documents
+   share are counted; pairs with ``min_matches`` or more are candidates and form the families to verify.
+4. Candidates are compared on full shingle sets. A large family is first cut into parts that all hold
+   one common member, so the work grows with its size: copies of one text are linked through that
+   member. Only prefix lists that still hold documents of different groups are searched further, in
+   pairs of blocks that span two groups.
+5. Every comparison emits a spanning forest of its links, never all pairs. The forests' connected
+   components are the groups.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ MIN_PERCENT = 85
 #: Documents and shingles in a block; a comparison holds two blocks in memory.
 BLOCK_DOCS = 100
 BLOCK_SHINGLES = 400_000
+#: Documents in a block of signatures, which are far smaller than shingle sets.
+BLOCK_SIGNATURES = 1000
 
 _KEYS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64)).reshape(2, -1)
 
@@ -114,33 +120,45 @@ def _common_counts(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
     return total
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
-    """Links that connect just the documents that similar pairs connect."""
-    sizes = np.array([len(s) for s in sets])
-    common = _common_counts(sets)
-    linked = 100 * common >= min_percent * (sizes[:, None] + sizes[None, :] - common)
+def _spanning_links(table: pa.Table, linked: np.ndarray) -> pa.Table:
+    """Links that connect just the documents that the pairs marked in ``linked`` connect."""
+    ids = table.column("id").to_numpy()
     np.fill_diagonal(linked, True)
-    labels = np.arange(len(sets))
+    labels = np.arange(len(ids))
     while True:
-        lower = np.where(linked, labels[None, :], len(sets)).min(axis=1)
+        lower = np.where(linked, labels[None, :], len(ids)).min(axis=1)
         if (lower == labels).all():
-            return [(int(ids[i]), int(ids[k])) for i, k in enumerate(labels) if i != k]
+            changed = labels != np.arange(len(ids))
+            return pa.table({"a": pa.array(ids[changed], pa.int64()), "b": pa.array(ids[labels[changed]], pa.int64())})
         labels = lower
 
 
-def _compare_blocks(table: pa.Table) -> pa.Table:
-    ids = table.column("id").to_numpy()
+def _count_matches(table: pa.Table) -> pa.Table:
+    """Candidates of different groups: those whose signatures agree in enough coordinates."""
+    keys = table.column("keys").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    groups = table.column("group").to_numpy()
+    matches = np.zeros((len(keys), len(keys)), np.uint8)
+    for column in keys.T:
+        matches += column[:, None] == column[None, :]
+    enough = matches >= table.column("least")[0].as_py()
+    return _spanning_links(table, enough & (groups[:, None] != groups[None, :]))
+
+
+def _compare_sets(table: pa.Table) -> pa.Table:
+    """Documents with enough common shingles."""
     sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-    links = spanning_links(ids, sets, table.column("min_percent")[0].as_py())
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    sizes = np.array([len(s) for s in sets])
+    common = _common_counts(sets)
+    united = sizes[:, None] + sizes[None, :] - common
+    return _spanning_links(table, 100 * common >= table.column("least")[0].as_py() * united)
 
 
-def _candidate_families(representatives: DataFrame, matches: int) -> DataFrame:
-    """(node, component) of all representatives that meet another one in a prefix list."""
+def _prefix_posts(representatives: DataFrame, matches: int) -> DataFrame:
+    """(id, key): every representative under the rarest of the values that it shares."""
     posts = representatives.select("id", F.explode("keys").alias("key"))
     lengths = posts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     skipped = COORDINATES - matches + 1
-    prefix = (
+    return (
         posts.join(lengths, "key")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("shared"))
@@ -149,9 +167,107 @@ def _candidate_families(representatives: DataFrame, matches: int) -> DataFrame:
         .select("id", F.explode(F.expr(f"slice(shared, 1, {skipped - COORDINATES} + size(shared))")).alias("p"))
         .select("id", F.col("p.key").alias("key"))
     )
-    prefix = stored(prefix, "duplicate-posts")
-    firsts = prefix.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(prefix.join(firsts, "key").select(F.col("id").alias("a"), "b"))
+
+
+def _families(links: DataFrame) -> DataFrame:
+    """(id, family) of all documents that ``links`` (a, b) connect."""
+    return connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("family"))
+
+
+def _met_in_lists(posts: DataFrame) -> DataFrame:
+    """Links from each document to the first one of every list that holds several."""
+    firsts = posts.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    return posts.join(firsts, "key").select(F.col("id").alias("a"), "b")
+
+
+def _n_blocks(docs: int, shingles: int):
+    return F.ceil(F.greatest(F.count("*") / docs, F.sum("n_shingles") / shingles))
+
+
+def _parts(nodes: DataFrame, docs: int, shingles: int) -> DataFrame:
+    """(id, group, family, low, high, parts): families cut into parts, each with the family's first member."""
+    cuts = nodes.groupBy("family").agg(_n_blocks(docs, shingles).alias("parts"))
+    every = F.when(F.col("id") == F.col("family"), F.expr("sequence(0, parts - 1)"))
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("parts")))
+    return nodes.join(cuts, "family").select(
+        "id", "group", "family", F.explode(F.coalesce(every, own)).alias("low"), F.lit(0).alias("high"), "parts"
+    )
+
+
+def _block_pairs(nodes: DataFrame, docs: int, shingles: int) -> DataFrame:
+    """(id, group, family, low, high): pairs of blocks in which all documents of different groups of a family meet.
+
+    A group that fills a block has blocks of its own, and two of these are never paired. Smaller groups share blocks.
+    """
+    groups = nodes.groupBy("family", "group").agg(_n_blocks(docs, shingles).alias("blocks"), F.count("*").alias("n"), F.sum("n_shingles").alias("n_shingles"))
+    shared = groups.where("blocks = 1").groupBy("family").agg(
+        F.ceil(F.greatest(F.sum("n") / docs, F.sum("n_shingles") / shingles)).alias("shared")
+    )
+    owner = F.when(F.col("blocks") > 1, F.col("group"))
+    number = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    placed = stored(
+        nodes.join(groups.select("family", "group", "blocks"), ["family", "group"])
+        .join(shared, "family", "left")
+        .withColumn("owner", owner)
+        .withColumn("block", F.when(owner.isNotNull(), F.xxhash64("group", number)).otherwise(F.pmod(F.xxhash64("group"), "shared")))
+        .select("id", "group", "family", "owner", "block"),
+        "duplicate-blocks",
+    )
+    blocks = placed.select("family", "owner", "block").distinct()
+    others = blocks.select("family", F.col("owner").alias("other"), F.col("block").alias("high"))
+    pairs = blocks.join(others, "family").where("block <= high and not coalesce(owner = other, false)")
+    return (
+        pairs.select("family", F.col("block").alias("low"), "high")
+        .select("*", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+        .join(placed, ["family", "block"])
+        .select("id", "group", "family", "low", "high")
+    )
+
+
+def _compared(blocks: DataFrame, data: DataFrame, compare, least: int) -> DataFrame:
+    """Links (a, b) found by ``compare`` in each block or pair of blocks."""
+    rows = blocks.join(data, "id").withColumn("least", F.lit(least))
+    return rows.groupBy("family", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+
+
+def _links(docs: DataFrame, representatives: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) that connect all representatives which similar pairs connect."""
+    matches = min_matches(min_percent)
+    sizes, signatures = representatives.select("id", "n_shingles"), representatives.select("id", "keys")
+    posts = stored(_prefix_posts(representatives, matches), "duplicate-posts")
+    alone = F.col("id").alias("group")
+
+    loose = stored(_parts(_families(_met_in_lists(posts)).join(sizes, "id").select("*", alone), BLOCK_SIGNATURES, 1 << 62), "duplicate-parts")
+    candidates = _families(_compared(loose, signatures, _count_matches, matches))
+    parts = stored(_parts(candidates.join(sizes, "id").select("*", alone), BLOCK_DOCS, BLOCK_SHINGLES), "duplicate-parts")
+    links = stored(_compared(parts, _shingles(docs, parts), _compare_sets, min_percent), "duplicate-links")
+
+    # Documents of families in several parts have not all met yet.
+    split = loose.where("parts > 1").select("id").union(parts.where("parts > 1").select("id")).distinct()
+    groups = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    groups = stored(split.join(groups, "id", "left").select("id", F.coalesce("group", "id").alias("group")), "duplicate-groups")
+    grouped = posts.join(groups, "id")
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    open_posts = stored(posts.join(groups, "id", "left_semi").join(mixed, "key", "left_semi"), "duplicate-posts")
+    if open_posts.isEmpty():
+        return links
+    nodes = lambda families: families.join(groups, "id").join(sizes, "id")
+    pairs = _block_pairs(nodes(_families(_met_in_lists(open_posts))), BLOCK_SIGNATURES, 1 << 62)
+    candidates = _families(_compared(pairs, signatures, _count_matches, matches))
+    pairs = stored(_block_pairs(nodes(candidates), BLOCK_DOCS, BLOCK_SHINGLES), "duplicate-pairs")
+    return links.union(_compared(pairs, _shingles(docs, pairs), _compare_sets, min_percent))
+
+
+def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, shingles): full sets of the documents with an id in ``wanted``."""
+    return stored(
+        docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+        .join(small_side(stored(wanted.select("id").distinct(), "duplicate-ids")), "id")
+        .mapInArrow(_full_sets, "id bigint, shingles binary")
+        .where(F.length("shingles") > 0)
+        .distinct(),
+        "duplicate-sets",
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -175,30 +291,8 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
         .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")),
         "duplicate-representatives",
     )
-    families = stored(_candidate_families(representatives, min_matches(min_percent)), "duplicate-families")
-    members = families.join(representatives.select("id", "n_shingles"), F.col("id") == F.col("node"))
-    cuts = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks")
-    )
-    placed = stored(families.join(cuts, "component"), "duplicate-blocks")
-    sets = stored(
-        docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-        .join(small_side(placed.select(F.col("node").alias("id")).distinct()), "id")
-        .mapInArrow(_full_sets, "id bigint, shingles binary")
-        .where(F.length("shingles") > 0)
-        .distinct(),
-        "duplicate-sets",
-    )
-    own = F.pmod(F.xxhash64("id"), F.col("n_blocks"))
-    links = (
-        sets.join(placed.withColumnRenamed("node", "id"), "id")
-        .select("id", "shingles", "component", own.alias("own"), F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("other"))
-        .select("id", "shingles", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.lit(min_percent).alias("min_percent"))
-        .groupBy("component", "low", "high")
-        .applyInArrow(_compare_blocks, "a bigint, b bigint")
-    )
     same_id = representatives.select(*prints, "id")
-    roots = connected_components(links)
+    roots = connected_components(_links(docs, representatives, min_percent))
     return (
         sketches.select("doc_id", *prints)
         .join(same_id, prints, "left")
