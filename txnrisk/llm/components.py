@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .withColumn("m", F.least("a", F.min("m").over(Window.partitionBy("a"))))
     )
     ends = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges, state = stored(ends.distinct(), "edges"), None
+    edges = stored(ends.distinct(), "edges")
     while True:
         around = dealt(both(edges))
         up = around.join(least(around), ["a", "part"]).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -35,9 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = least(up)
         down = up.join(roots, ["a", "part"]).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(down.union(roots.select("a", F.col("m").alias("b"))).distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        # In stars every node has one edge down, or only edges from above.
+        uses = edges.select("a", F.lit(1).alias("below"), F.lit(0).alias("above")).union(edges.select("b", F.lit(0), F.lit(1)))
+        nodes = uses.groupBy("a").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+        if nodes.where("below > 1 or below = 1 and above = 1").isEmpty():
             break
-        state = now
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
