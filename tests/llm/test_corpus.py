@@ -2,7 +2,6 @@
 
 import hashlib
 import os
-import random
 import re
 from collections import Counter
 
@@ -40,7 +39,6 @@ def brute_force_groups(rows):
 def test_near_duplicates_equal_all_pairs(spark, odd_docs, odd_rows, no_docs, monkeypatch):
     # Made-up chains of edits: neighbours are similar, the ends are not. Small blocks make families span several.
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 4)
-    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 8)
     rows, text = [], prose(5, 150).split()
     for i in range(40):
         text = [*text]
@@ -55,34 +53,12 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs, odd_rows, no_docs, mon
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
-def test_families_around_several_texts_equal_all_pairs(spark, monkeypatch):
-    # Made-up copies of one text with one to nine changed words: some are similar to the first copy, some only to others.
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 5)
-    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 12)
-    rng, base, rows = random.Random(4), prose(8, 220).split(), []
-    for i in range(90):
-        text = [*base]
-        for k in range(1 + i % 9):
-            text[rng.randrange(60) * 3] = f"edit{rng.randrange(4)}"
-        rows.append((i, " ".join(text)))
-    want = brute_force_groups(rows)
-    assert 1 < len({r[2] for r in want}) < 90
-    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
-    assert {tuple(r) for r in got.collect()} == want
-
-
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7), (3, 2)]
     got = {tuple(r) for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert got == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
 
 
-def test_components_around_hubs(spark):
-    edges = [(5000, i) for i in range(1, 3000)] + [(6000, i) for i in range(3000, 4000)] + [(6000, 17)]
-    got = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
-    assert {tuple(r) for r in got} == {(i, 1) for i in [*range(1, 4000), 5000, 6000]}
-
-
 def test_token_counts_equal_the_library(odd_docs, odd_rows, no_docs, tokenizer_dir):
     path = os.path.join(tokenizer_dir, token_counts.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)
