@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two contractions. The first ties every larger neighbour of a node to the node's
     smallest neighbour, the second does so for smaller ones. Both keep the components, and the
     edges become one star per component after a number of passes that grows with the logarithm of the
-    longest chain. Minima are taken map-side, so a hub with very many edges is no hot group.
+    longest chain. Minima are taken map-side, but the joins bring all edges of a node to one task.
     """
     both = lambda e: e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = lambda e: e.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
