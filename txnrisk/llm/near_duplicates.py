@@ -7,10 +7,14 @@
    among their ``COORDINATES - min_matches + 1`` rarest (prefix); a document with fewer shared
    values than ``min_matches`` is out at once, and long posting lists are skipped by all documents
    that have enough rarer values.
-3. Documents that meet in prefix lists form candidate families. Families are cut into blocks, and
-   each pair of blocks is compared on full shingle sets. A pair of blocks emits a spanning
-   forest of its links, never all pairs.
-4. The forests' connected components are the groups.
+3. Each document goes to the smallest document that it meets in its prefix lists. A gathering too large
+   for one task is cut into parts, all of which hold some common members, so copies of one text are
+   linked through these and the work grows with their number.
+4. What remains are prefix lists with documents of different groups that have not been compared yet. They
+   are searched in pairs of blocks, never within one group.
+5. In every comparison the signature values that two documents share are counted. Those with a pair of
+   ``min_matches`` or more are verified on full shingle sets, and the links come out as a spanning forest,
+   never as all pairs. The forests' connected components are the groups.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.hashing import blocks, mix, shingle_sets
@@ -34,6 +38,8 @@ MIN_PERCENT = 85
 #: Documents and shingles in a block; a comparison holds two blocks in memory.
 BLOCK_DOCS = 100
 BLOCK_SHINGLES = 400_000
+#: One in so many members of a block, by a draw over ids, is common to all parts of its gathering.
+COMMON_MEMBERS = 8
 
 _KEYS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64)).reshape(2, -1)
 
@@ -85,12 +91,14 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for texts in blocks(batch.column("text").cast(pa.binary()).to_pylist()):
+            sets = shingle_sets(texts)
+            full = np.array([len(s) > 0 for s in sets])
+            ids = batch.column("id").slice(done, len(texts)).filter(pa.array(full))
+            sets = [s for s in sets if len(s)]
+            keys = list(_signatures(sets)) if sets else []
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id").slice(done, len(texts)),
-                    pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary()),
-                ],
-                names=["id", "shingles"],
+                [ids, pa.array(keys, pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets], pa.binary())],
+                names=["id", "keys", "shingles"],
             )
             done += len(texts)
 
@@ -114,44 +122,166 @@ def _common_counts(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
     return total
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
-    """Links that connect just the documents that similar pairs connect."""
+def _matches(keys: np.ndarray) -> np.ndarray:
+    """For all pairs of signatures, the number of coordinates in which they agree."""
+    total = np.zeros((len(keys), len(keys)), np.uint8)
+    for column in keys.T:
+        total += column[:, None] == column[None, :]
+    return total
+
+
+def _signature_rows(table: pa.Table) -> np.ndarray:
+    return table.column("keys").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+
+
+def _compare_sets(table: pa.Table) -> pa.Table:
+    """Links (a, b) that connect just the documents of a block that similar pairs connect."""
+    percent = table.column("min_percent")[0].as_py()
+    candidates = _matches(_signature_rows(table)) >= min_matches(percent)
+    np.fill_diagonal(candidates, False)
+    table = table.filter(pa.array(candidates.any(axis=1)))
+    if not len(table):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    ids = table.column("id").to_numpy()
+    sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
     sizes = np.array([len(s) for s in sets])
     common = _common_counts(sets)
-    linked = 100 * common >= min_percent * (sizes[:, None] + sizes[None, :] - common)
+    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
     np.fill_diagonal(linked, True)
     labels = np.arange(len(sets))
     while True:
         lower = np.where(linked, labels[None, :], len(sets)).min(axis=1)
         if (lower == labels).all():
-            return [(int(ids[i]), int(ids[k])) for i, k in enumerate(labels) if i != k]
+            changed = labels != np.arange(len(sets))
+            return pa.table({"a": ids[changed], "b": ids[labels[changed]]})
         labels = lower
 
 
-def _compare_blocks(table: pa.Table) -> pa.Table:
-    ids = table.column("id").to_numpy()
-    sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-    links = spanning_links(ids, sets, table.column("min_percent")[0].as_py())
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+def _count_matches(table: pa.Table) -> pa.Table:
+    """(id, key, low, high) of the documents in a pair of blocks that have a candidate in another group.
 
+    A pair counts only in the first of the prefix lists in which it meets.
+    """
+    keys, coordinate = _signature_rows(table), table.column("coordinate")[0].as_py()
+    groups, prefix = table.column("group").to_numpy(), table.column("prefix").to_numpy()
+    wanted = groups[:, None] != groups[None, :]
+    for c in range(coordinate):
+        listed = np.where(prefix >> c & 1 == 1, keys[:, c], 0)
+        wanted &= (listed[:, None] != listed[None, :]) | (listed == 0)[:, None]
+    wanted &= _matches(keys) >= table.column("matches")[0].as_py()
+    return table.select(["id", "key", "low", "high"]).filter(pa.array(wanted.any(axis=1)))
+
+
+def _prefix_posts(representatives: DataFrame, matches: int) -> DataFrame:
+    """(id, n_shingles, prefix, key, coordinate): every representative under the rarest of the values that it shares.
 
-def _candidate_families(representatives: DataFrame, matches: int) -> DataFrame:
-    """(node, component) of all representatives that meet another one in a prefix list."""
-    posts = representatives.select("id", F.explode("keys").alias("key"))
+    ``prefix`` has the bits of all coordinates under which the document is posted.
+    """
+    posts = representatives.select("id", "n_shingles", F.posexplode("keys").alias("coordinate", "key"))
     lengths = posts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     skipped = COORDINATES - matches + 1
-    prefix = (
+    return (
         posts.join(lengths, "key")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("shared"))
+        .groupBy("id", "n_shingles")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "key", "coordinate"))).alias("shared"))
         .where(F.size("shared") >= matches)
         # Values held by one document alone are the rarest of all and fill the prefix first.
-        .select("id", F.explode(F.expr(f"slice(shared, 1, {skipped - COORDINATES} + size(shared))")).alias("p"))
-        .select("id", F.col("p.key").alias("key"))
+        .withColumn("shared", F.expr(f"slice(shared, 1, {skipped - COORDINATES} + size(shared))"))
+        .withColumn("prefix", F.expr("aggregate(shared, 0L, (bits, s) -> bits | shiftleft(1L, s.coordinate))"))
+        .select("id", "n_shingles", "prefix", F.explode("shared").alias("p"))
+        .select("id", "n_shingles", "prefix", "p.key", "p.coordinate")
+    )
+
+
+def _n_blocks() -> Column:
+    """Blocks that the documents of a group fill."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES))
+
+
+def _gatherings(posts: DataFrame) -> DataFrame:
+    """(id, n_shingles, hub, own, parts): documents at the smallest one they meet, ``own`` being their part there."""
+    firsts = posts.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    met = stored(posts.join(firsts, "key").groupBy("id", "n_shingles").agg(F.min("first").alias("hub")), "duplicate-hubs")
+    cuts = stored(met.groupBy("hub").agg(_n_blocks().alias("parts")).where("parts > 1"), "duplicate-cuts")
+    return met.join(small_side(cuts), "hub", "left").select(
+        "id", "n_shingles", "hub", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).alias("own"), F.coalesce("parts", F.lit(1)).alias("parts")
     )
-    prefix = stored(prefix, "duplicate-posts")
-    firsts = prefix.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(prefix.join(firsts, "key").select(F.col("id").alias("a"), "b"))
+
+
+def _block_pairs(posts: DataFrame) -> DataFrame:
+    """``posts`` with (low, high): pairs of blocks in which all documents of different groups of a list meet.
+
+    A group that fills a block has blocks of its own, and two of these are never paired. Smaller groups share blocks.
+    """
+    groups = posts.groupBy("key", "group").agg(_n_blocks().alias("blocks"), F.count("*").alias("n"), F.sum("n_shingles").alias("n_shingles"))
+    large = groups.where("blocks > 1").select("key", "group", "blocks")
+    shared = groups.where("blocks = 1").groupBy("key").agg(
+        F.ceil(F.greatest(F.sum("n") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("shared")
+    )
+    owner = F.when(F.col("blocks").isNotNull(), F.col("group"))
+    number = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    placed = stored(
+        posts.join(large, ["key", "group"], "left")
+        .join(shared, "key", "left")
+        .withColumn("owner", owner)
+        .withColumn("block", F.when(owner.isNotNull(), F.xxhash64("group", number)).otherwise(F.pmod(F.xxhash64("group"), "shared")))
+        .drop("blocks", "shared"),
+        "duplicate-blocks",
+    )
+    blocks = placed.select("key", "owner", "block").distinct()
+    others = blocks.select("key", F.col("owner").alias("other"), F.col("block").alias("high"))
+    return (
+        blocks.join(others, "key")
+        .where("block <= high and not coalesce(owner = other, false)")
+        .select("key", F.col("block").alias("low"), "high")
+        .select("*", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+        .join(placed, ["key", "block"])
+    )
+
+
+def _groups(docs: DataFrame, representatives: DataFrame, min_percent: int) -> DataFrame:
+    """(node, component) of all representatives that have a link."""
+    matches = min_matches(min_percent)
+    posts = stored(_prefix_posts(representatives, matches), "duplicate-posts")
+    gathered = stored(_gatherings(posts), "duplicate-gatherings")
+    sets = stored(
+        docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+        .join(small_side(gathered.select("id")), "id")
+        .mapInArrow(_full_sets, "id bigint, keys array<bigint>, shingles binary")
+        .distinct(),
+        "duplicate-sets",
+    )
+    common = F.pmod(F.xxhash64("id", F.lit(1)), COMMON_MEMBERS * F.col("parts")) == 0
+    parts = F.when(common, F.expr("sequence(0, parts - 1)")).otherwise(F.array("own"))
+    placed = gathered.select("id", "hub", F.explode(parts).alias("part"))
+    # A hub may itself have gone to a smaller document.
+    hubs = gathered.select(F.col("hub").alias("id"), "hub", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
+    compared = lambda rows, *block: (
+        rows.join(sets, "id").withColumn("min_percent", F.lit(min_percent)).groupBy(*block).applyInArrow(_compare_sets, "a bigint, b bigint")
+    )
+    links = stored(compared(placed.union(hubs).distinct(), "hub", "part"), "duplicate-links")
+    groups = stored(connected_components(links), "duplicate-groups")
+
+    grouped = posts.join(gathered.select("id", F.struct("hub", "own").alias("place")), "id").join(
+        groups.select(F.col("node").alias("id"), "component"), "id", "left"
+    ).withColumn("group", F.coalesce("component", "id"))
+    ends = lambda name: (F.min(name) < F.max(name))
+    mixed = grouped.groupBy("key").agg((ends("group") & ends("place")).alias("mixed")).where("mixed").select("key")
+    mixed = stored(mixed, "duplicate-lists")
+    if mixed.isEmpty():
+        return groups
+    unsettled = stored(grouped.join(small_side(mixed), "key", "left_semi").drop("component", "place"), "duplicate-posts")
+    candidates = (
+        _block_pairs(unsettled)
+        .join(sets.select("id", "keys"), "id")
+        .select("id", "key", "low", "high", "coordinate", "prefix", "group", "keys", F.lit(matches).alias("matches"))
+        .groupBy("key", "low", "high")
+        .applyInArrow(_count_matches, "id bigint, key bigint, low bigint, high bigint")
+    )
+    more = stored(compared(stored(candidates.distinct(), "duplicate-candidates"), "key", "low", "high"), "duplicate-links")
+    if more.isEmpty():
+        return groups
+    return connected_components(more.union(groups.select("node", "component")))
 
 
 def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -175,30 +305,8 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
         .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")),
         "duplicate-representatives",
     )
-    families = stored(_candidate_families(representatives, min_matches(min_percent)), "duplicate-families")
-    members = families.join(representatives.select("id", "n_shingles"), F.col("id") == F.col("node"))
-    cuts = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks")
-    )
-    placed = stored(families.join(cuts, "component"), "duplicate-blocks")
-    sets = stored(
-        docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-        .join(small_side(placed.select(F.col("node").alias("id")).distinct()), "id")
-        .mapInArrow(_full_sets, "id bigint, shingles binary")
-        .where(F.length("shingles") > 0)
-        .distinct(),
-        "duplicate-sets",
-    )
-    own = F.pmod(F.xxhash64("id"), F.col("n_blocks"))
-    links = (
-        sets.join(placed.withColumnRenamed("node", "id"), "id")
-        .select("id", "shingles", "component", own.alias("own"), F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("other"))
-        .select("id", "shingles", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.lit(min_percent).alias("min_percent"))
-        .groupBy("component", "low", "high")
-        .applyInArrow(_compare_blocks, "a bigint, b bigint")
-    )
     same_id = representatives.select(*prints, "id")
-    roots = connected_components(links)
+    roots = _groups(docs, representatives, min_percent)
     return (
         sketches.select("doc_id", *prints)
         .join(same_id, prints, "left")
