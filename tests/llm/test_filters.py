@@ -56,6 +56,30 @@ def test_items_are_found_inside_long_documents(spark, odd_docs, no_docs):
     assert decontamination.contaminated_rows(no_docs, items).count() == 0
 
 
+def test_items_equal_a_plain_search(spark, odd_rows):
+    # Made-up items of 1 to 12 words cut from made-up texts, short ones among them.
+    texts = [r[1] for r in odd_rows] + [prose(70 + i, 5 + 40 * i, 60) for i in range(8)] + ["Alpha beta", "alpha  BETA gamma", "beta alpha"]
+    items = ["alpha beta", "ALPHA", "beta gamma delta", "", None] + [" ".join(prose(77, 285, 60).split()[9 * n : 10 * n]) for n in range(1, 13)]
+
+    def split(text):
+        return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    def windows(tokens, size):
+        return {tuple(tokens[i : i + size]) for i in range(len(tokens) - size + 1)}
+
+    want = set()
+    for i, item in enumerate(map(split, items)):
+        size = min(len(item), 5)
+        for d, text in enumerate(map(split, texts)):
+            sought = windows(item, size) if item else set()
+            if sought and len(sought & windows(text, size)) >= 0.8 * len(sought):
+                want.add((d, i))
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
+    table = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontamination.contaminated_rows(docs, table).select("doc_id", "item_id").collect()
+    assert len(found) == len(want) > 12 and {tuple(r) for r in found} == want
+
+
 @pytest.mark.parametrize(
     ("url", "expected"),
     [
@@ -66,6 +90,10 @@ def test_items_are_found_inside_long_documents(spark, odd_docs, no_docs):
         ("http://casino-win.example.com/en/", ("casino-win.example.com", "/en/", None, "block")),
         ("http://free.example.com/free/", ("free.example.com", "/free/", None, "allow")),
         ("http://free.example.com/bets#a", ("free.example.com", "/bets", None, "block")),
+        ("https://example.org/free/download/", ("example.org", "/free/download/", None, "allow")),
+        ("https://health.example.org/sex-education/free", ("health.example.org", "/sex-education/free", None, "allow")),
+        ("https://example.org/free/free/bets-1", ("example.org", "/free/free/bets-1", None, "block")),
+        ("https://example.org/betting/betting", ("example.org", "/betting/betting", None, "allow")),
         ("http://casinova.example.com/", ("casinova.example.com", "/", None, "allow")),
         ("no scheme/at all", ("", "", None, "allow")),
         ("", ("", "", None, "allow")),

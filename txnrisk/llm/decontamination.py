@@ -11,10 +11,12 @@ All of it is DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from txnrisk.llm.storage import small_side, stored
-from txnrisk.llm.text import shingle_set
+from txnrisk.llm.text import SHINGLE_WORDS, bound, fold_ascii, shingle_set, words
 from txnrisk.sources.tables import read_table
 
 MIN_CONTAINMENT = 0.8
@@ -44,6 +46,23 @@ def item_signatures(items: DataFrame) -> DataFrame:
     )
 
 
+def searched_shingles(text: Column, short_sizes: Sequence[int]) -> Column:
+    """The shingles of a text in which items are sought.
+
+    An item with fewer words than a shingle is one short shingle, so for every such size in ``short_sizes`` all
+    windows of this many words are added.
+    """
+
+    def windows(tokens: Column, size: int) -> Column:
+        ends = F.when(F.size(tokens) >= size, F.sequence(F.lit(size), F.size(tokens))).otherwise(F.array().cast("array<int>"))
+        return F.transform(ends, lambda end: F.xxhash64(F.array_join(F.slice(tokens, end - (size - 1), F.lit(size)), " ")))
+
+    if not short_sizes:
+        return shingle_set(text)
+    short = bound(words(fold_ascii(text)), lambda tokens: F.concat(*(windows(tokens, size) for size in short_sizes)))
+    return F.array_union(shingle_set(text), short)
+
+
 def find_contained_items(
     docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT
 ) -> DataFrame:
@@ -51,9 +70,13 @@ def find_contained_items(
     that holds at least ``min_containment`` of an item's distinct five-word shingles.
 
     ``text_key`` is ``text_key(text)``, so equal texts count once. Words are compared with A-Z
-    folded. Items without words match nothing; an item under five words matches texts that
-    consist of just these words. Null texts contain nothing. Repeated items give one row each id.
+    folded. Items without words match nothing; an item under five words matches texts that hold
+    these words in a row. Null texts contain nothing. Repeated items give one row each id.
     """
+    n_words = F.size(words(F.col("text"))).alias("n")
+    # At most four rows.
+    short = items.select(n_words).where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct().orderBy("n")
+    short_sizes = [row.n for row in short.collect()]
     shingled_items = stored(
         items.select("item_id", shingle_set(F.col("text")).alias("shingles"))
         .where(F.size("shingles") > 0)
@@ -70,7 +93,7 @@ def find_contained_items(
     signatures = small_side(stored(item_signatures(shingled_items), "benchmark-signatures"))
     found = (
         docs.where(F.col("text").isNotNull())
-        .select(text_key(F.col("text")), shingle_set(F.col("text")).alias("s"))
+        .select(text_key(F.col("text")), searched_shingles(F.col("text"), short_sizes).alias("s"))
         .select("text_key", F.size("s").alias("doc_size"), F.explode("s").alias("shingle"))
         .join(signatures, "shingle")
         .where(F.col("doc_size") >= min_containment * F.col("size"))
@@ -89,7 +112,7 @@ def find_contained_items(
         .join(keys, "text_key")
         .groupBy("text_key")
         .agg(F.first("text").alias("text"))
-        .select("text_key", shingle_set(F.col("text")).alias("doc_shingles")),
+        .select("text_key", searched_shingles(F.col("text"), short_sizes).alias("doc_shingles")),
         "benchmark-texts",
     )
     shared = F.size(F.array_intersect("doc_shingles", "shingles"))

@@ -2,13 +2,14 @@
 
 Rules allow or block a host with its subdomains, or a part of its paths. A URL that no rule fits
 is searched for all terms of the vocabulary in one pass of an Aho-Corasick automaton. A term
-counts where no letter or digit adjoins it. One strict term rejects a URL, and so do ``MIN_SOFT``
-different soft ones.
+counts where no letter or digit adjoins it. One strict term rejects a URL, and so do several different soft
+ones that weigh ``REJECT_WEIGHT`` together. Everyday words weigh less than telling ones, so two of them
+alone reject nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import ahocorasick
 import pandas as pd
@@ -30,14 +31,16 @@ STRICT_TERMS = (
     "casino", "casinos", "slots-online", "sportsbook", "viagra", "cialis", "spam", "link-farm",
     "warez", "torrents", "doubleclick", "adserver", "popunder", "clickbait",
 )
-#: Terms that such sites combine and other sites use singly.
-SOFT_TERMS = (
-    "adult", "sex", "nude", "hot", "girls", "cam", "dating", "bet", "bets", "betting", "poker",
-    "bingo", "jackpot", "slots", "win", "bonus", "free", "cheap", "discount", "pills", "pharmacy",
-    "meds", "loans", "payday", "crypto", "ads", "ad", "track", "tracker", "tracking", "click",
-    "banner", "farm", "seo", "backlinks", "download", "crack", "keygen",
-)
-MIN_SOFT = 2
+#: Terms that such sites combine and other sites use singly, with the weight of each: 2 for telling terms,
+#: 1 for words that are common elsewhere.
+SOFT_TERMS = {
+    "adult": 2, "nude": 2, "girls": 2, "cam": 2, "dating": 2, "bet": 2, "bets": 2, "betting": 2, "poker": 2,
+    "bingo": 2, "jackpot": 2, "slots": 2, "pills": 2, "meds": 2, "payday": 2, "tracker": 2, "backlinks": 2,
+    "crack": 2, "keygen": 2, "ads": 2, "ad": 2,
+    "sex": 1, "hot": 1, "win": 1, "bonus": 1, "free": 1, "cheap": 1, "discount": 1, "pharmacy": 1, "loans": 1,
+    "crypto": 1, "track": 1, "tracking": 1, "click": 1, "banner": 1, "farm": 1, "seo": 1, "download": 1,
+}
+REJECT_WEIGHT = 3
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -56,17 +59,18 @@ def longest_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(fits(rule), F.lit(rule)) for rule in ordered), F.lit(None).cast("string"))
 
 
-def vocabulary_automaton(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.Automaton:
+def vocabulary_automaton(strict: Sequence[str], soft: Mapping[str, int]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for weight, terms in ((1, soft), (MIN_SOFT, strict)):
-        for term in terms:
-            automaton.add_word(term, (term, weight))
+    # A soft term never rejects alone.
+    weights = {term: min(weight, REJECT_WEIGHT - 1) for term, weight in soft.items()} | dict.fromkeys(strict, REJECT_WEIGHT)
+    for term, weight in weights.items():
+        automaton.add_word(term, (term, weight))
     automaton.make_automaton()
     return automaton
 
 
 def vocabulary_weight(url: str, automaton: ahocorasick.Automaton) -> int:
-    """Sum of the weights of the different terms found; ``MIN_SOFT`` and more reject the URL."""
+    """Sum of the weights of the different terms found; ``REJECT_WEIGHT`` and more reject the URL."""
     url = url.lower()
     found = {
         hit
@@ -81,10 +85,12 @@ def judge_urls(
     pages: DataFrame,
     rules: dict[str, str] | None = None,
     strict: Sequence[str] = STRICT_TERMS,
-    soft: Sequence[str] = SOFT_TERMS,
+    soft: Mapping[str, int] = SOFT_TERMS,
 ) -> DataFrame:
     """(page_id, host, path, rule, verdict) per row of ``pages`` (page_id, url).
 
+    ``strict`` and ``soft`` are lower-case terms, the soft ones with their weights.
+
     Null and empty URLs are allowed, as nothing speaks against them. A URL without ``://`` has no
     host for rules but is searched for terms.
     """
@@ -104,7 +110,7 @@ def judge_urls(
         .withColumn("weight", weight("url"))
         .select(
             "page_id", "host", "path", "rule",
-            F.coalesce(ruled, F.when(F.col("weight") >= MIN_SOFT, "block").otherwise("allow")).alias("verdict"),
+            F.coalesce(ruled, F.when(F.col("weight") >= REJECT_WEIGHT, "block").otherwise("allow")).alias("verdict"),
         )
     )
 
