@@ -44,3 +44,9 @@ def test_deduplication_is_a_hash_aggregate(spark, small_dir):
     plan = _plan(C.customer_aggregates(spark, small_dir))
     assert "SortAggregate" not in plan
     assert "HashAggregate" in plan
+
+
+def test_calendar_features_parse_each_time_once(spark, small_dir):
+    plan = C.calendar_features(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the date and once for the hour, which Spark evaluates together.
+    assert 1 <= plan.count("RLIKE") <= 2
