@@ -50,3 +50,8 @@ def test_calendar_features_parse_each_time_once(spark, small_dir):
     plan = C.calendar_features(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     # Once for the date and once for the hour, which Spark evaluates together.
     assert 1 <= plan.count("RLIKE") <= 2
+
+
+def test_daypart_shares_read_the_table_once(spark, small_dir):
+    plan = P.daypart_shares(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1

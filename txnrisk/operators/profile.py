@@ -403,21 +403,19 @@ def hourly_counts(df: DataFrame, hour: str = "event_hour") -> DataFrame:
 
 def daypart_shares(df: DataFrame, hour: str = "event_hour") -> DataFrame:
     """Rows and share per daypart ('00-05', '06-09', '10-17', '18-20', '21-23'), all present."""
-    timed = df.where(F.col(hour).isNotNull())
-    counts = timed.groupBy(times.daypart_label(F.col(hour)).alias("daypart")).agg(F.count(F.lit(1)).alias("_n"))
-    parts = df.sparkSession.createDataFrame(
-        [(f"{lo:02d}-{hi:02d}",) for _, lo, hi in times.HOUR_BANDS], "daypart string"
-    )
-    total = timed.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        parts.join(counts, "daypart", "left")
-        .crossJoin(total)
-        .select(
-            "daypart",
-            F.coalesce("_n", F.lit(0)).cast("long").alias("transactions"),
-            F.try_divide(F.coalesce("_n", F.lit(0)), F.col("_total")).cast("double").alias("share"),
-        )
-    )
+    by_hour = df.where(F.col(hour).isNotNull()).groupBy(F.col(hour).alias("_hour")).agg(F.count(F.lit(1)).alias("_n"))
+    parts = [f"{lo:02d}-{hi:02d}" for _, lo, hi in times.HOUR_BANDS]
+    label = times.daypart_label(F.col("_hour"))
+    sums = by_hour.agg(
+        F.sum("_n").alias("_total"),
+        *[F.coalesce(F.sum(F.when(label == part, F.col("_n"))), F.lit(0)).alias(part) for part in parts],
+    )
+    rows = [
+        F.struct(F.lit(p).alias("daypart"), F.col(p).alias("transactions"),
+                 F.try_divide(F.col(p), F.col("_total")).cast("double").alias("share"))
+        for p in parts
+    ]
+    return sums.select(F.inline(F.array(*rows)))
 
 
 def off_hour_share(df: DataFrame, hour: str = "event_hour", start: int = 6, end: int = 20) -> DataFrame:
