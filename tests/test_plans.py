@@ -5,6 +5,8 @@ import re
 
 import pytest
 
+from txnrisk.operators.features import calendar_features
+from txnrisk.operators.profile import daypart_shares
 from txnrisk.plans import customers as C
 from txnrisk.plans import evaluation as EV
 from txnrisk.plans import features as FE
@@ -46,12 +48,16 @@ def test_deduplication_is_a_hash_aggregate(spark, small_dir):
     assert "HashAggregate" in plan
 
 
-def test_calendar_features_parse_each_time_once(spark, small_dir):
-    plan = C.calendar_features(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_calendar_features_parse_each_time_once(spark):
+    times = spark.createDataFrame([("2025-11-15 13:04:05",)], "TransactionStartTime string")
     # Once for the date and once for the hour, which Spark evaluates together.
-    assert 1 <= plan.count("RLIKE") <= 2
+    assert 1 <= _optimized(calendar_features(times)).count("RLIKE") <= 2
 
 
-def test_daypart_shares_read_the_table_once(spark, small_dir):
-    plan = P.daypart_shares(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation [") == 1
+def test_daypart_shares_read_the_table_once(spark):
+    hours = spark.createDataFrame([(3,), (21,), (None,)], "event_hour int")
+    assert _optimized(daypart_shares(hours)).count("LogicalRDD") == 1
