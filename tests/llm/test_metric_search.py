@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from txnrisk.llm import metric_search
 from txnrisk.llm.metric_search import nearest_embeddings, top_products
 
 SCHEMA = "vec_id bigint, vector array<double>"
@@ -53,3 +54,17 @@ def test_query_cuts_components_into_steps(spark, tmp_path):
     spark.createDataFrame(table, "vec_id bigint, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     steps = [(0, [32, -1]), (1, [16, 63]), (20, [6, 6])]
     assert rows_of(nearest_embeddings(spark, str(tmp_path))) == plain_search(steps, [steps[0], steps[2]], 20)
+
+
+def test_queries_do_not_travel_to_every_page(spark, monkeypatch):
+    # Made-up vectors without any grouping, so that every query has to see nearly all pages.
+    rng = random.Random(4)
+    vectors = [(i, [float(rng.randint(-60, 60)) for _ in range(12)]) for i in range(1_500)]
+    monkeypatch.setattr(metric_search, "QUERY_ROWS", 100)
+    monkeypatch.setattr(metric_search, "BROADCAST_BYTES", 50_000)
+    table = spark.createDataFrame(vectors, SCHEMA).repartition(3)
+    found = top_products(table, table.where("vec_id % 5 = 0"), 4, 50, 8)
+    assert rows_of(found) == plain_search(vectors, [v for v in vectors if v[0] % 5 == 0], 4)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Each join with the pages meets marks; the queries themselves come to it by broadcast.
+    assert "asked" in plan and plan.count("strategy=broadcast") >= 2

@@ -10,6 +10,10 @@ vector keeps its distance to its page's centre. Vectors travel in blocks, so a l
 **Search.** Queries travel in blocks, too. First each takes the best path, to the page whose centre is nearest at every
 level, which bounds its k-th distance. Then it visits every node that may hold something nearer. The triangle
 inequality over stored distances rules out nodes, and vectors of a page, before any distance to them is computed.
+
+Only marks, a bit for each query of a block, travel from there to the pages. The queries are broadcast, some blocks at a
+time, and a task keeps the best rows of a query over all its pages. So shuffled data grows with the vectors and the
+results, not with the pages that queries visit.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from txnrisk.sources.tables import read_table
 FANOUT, PAGE_ROWS = 64, 1_024
 #: Vectors and queries in a block, on average.
 BLOCK_ROWS, QUERY_ROWS = 4_096, 1_024
+#: Bytes of queries that are broadcast at a time.
+BROADCAST_BYTES = 32 << 20
 #: What rounding may add to a distance, as a share of the greatest length.
 SLACK = 1e-6
 
@@ -40,8 +46,8 @@ def _rows(width: int) -> np.dtype:
 
 
 def _asking(width: int) -> np.dtype:
-    """A query with its number, distance to the centre of the node it is at, and bound on its k-th distance."""
-    return np.dtype([("id", "<i8"), ("row", "<i8"), ("up", "<f8"), ("bound", "<f8"), ("v", "<f8", width)])
+    """A query with its number, place in its block, distance to the centre of the node it is at, and bound on its k-th distance."""
+    return np.dtype([("id", "<i8"), ("row", "<i8"), ("at", "<i8"), ("up", "<f8"), ("bound", "<f8"), ("v", "<f8", width)])
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -125,7 +131,7 @@ def _split(blocks: DataFrame, width: int, fanout: int) -> DataFrame:
 
 
 def _build(blocks: DataFrame, width: int, fanout: int, page_rows: int) -> tuple[DataFrame, DataFrame, int]:
-    """Inner nodes (node, children), pages (node, page) and the depth of a tree over ``blocks``."""
+    """Inner nodes (node, children), pages (node, page, centre) and the depth of a tree over ``blocks``."""
     nodes, pages, depth = [], [], 0
     open_blocks = blocks.select(F.lit("").alias("node"), "rows")
     while depth == 0 or not open_blocks.isEmpty():
@@ -133,8 +139,8 @@ def _build(blocks: DataFrame, width: int, fanout: int, page_rows: int) -> tuple[
         summed = fragments.groupBy("parent", "node").agg(F.sum("n").alias("n"), F.max("radius").alias("radius"), F.first("centre").alias("centre"))
         summed = stored(summed, "tree-nodes")
         nodes.append(summed)
-        sized = fragments.select("node", "rows").join(summed.select("node", "n"), "node")
-        pages.append(sized.where(F.col("n") <= page_rows).select("node", "rows"))
+        sized = fragments.select("node", "rows", "centre").join(summed.select("node", "n"), "node")
+        pages.append(sized.where(F.col("n") <= page_rows).select("node", "rows", "centre"))
         dealt = F.pmod(F.xxhash64("rows"), F.ceil(F.col("n") / BLOCK_ROWS))
         open_blocks = stored(
             sized.where(F.col("n") > page_rows).groupBy("node", dealt.alias("part")).agg(F.collect_list("rows").alias("parts"))
@@ -146,11 +152,15 @@ def _build(blocks: DataFrame, width: int, fanout: int, page_rows: int) -> tuple[
     for level, page in zip(nodes[1:], pages[1:], strict=True):
         all_nodes, all_pages = all_nodes.union(level), all_pages.union(page)
     children = all_nodes.groupBy(F.col("parent").alias("node")).agg(F.collect_list(F.struct("node", "n", "radius", "centre")).alias("children"))
-    return stored(children, "tree-inner"), stored(all_pages.groupBy("node").agg(F.collect_list("rows").alias("page")), "tree-pages"), depth
+    joined = all_pages.groupBy("node").agg(F.collect_list("rows").alias("page"), F.first("centre").alias("centre"))
+    return stored(children, "tree-inner"), stored(joined, "tree-pages"), depth
 
 
 def _descend(asking: DataFrame, inner: DataFrame, depth: int, k: int, width: int, slack: float, best_path: bool) -> DataFrame:
-    """(part, node, queries): the pages that each block of queries (part, queries) has to see."""
+    """(part, node, queries): the pages that each block of queries (part, queries) has to see.
+
+    ``queries`` are those of the block on the best path, else their marks: a bit for each place in the block.
+    """
     kind = _asking(width)
 
     def visit(row: dict) -> Iterator[dict]:
@@ -158,6 +168,8 @@ def _descend(asking: DataFrame, inner: DataFrame, depth: int, k: int, width: int
             yield {c: row[c] for c in ("part", "node", "queries")}
             return
         queries = np.frombuffer(row["queries"], kind).copy()
+        if not row["node"]:
+            queries["at"] = np.arange(len(queries))
         centres = np.frombuffer(b"".join(c["centre"] for c in row["children"]), _rows(width))
         radius = np.array([c["radius"] for c in row["children"]]) + slack
         many = np.array([c["n"] > k for c in row["children"]])
@@ -177,16 +189,24 @@ def _descend(asking: DataFrame, inner: DataFrame, depth: int, k: int, width: int
             yield {"part": row["part"], "node": row["children"][i]["node"], "queries": queries[visited[:, i]].tobytes()}
 
     found = asking.select("part", F.lit("").alias("node"), "queries")
+    def mark(row: dict) -> Iterator[dict]:
+        for seen in visit(row):
+            places = np.frombuffer(seen["queries"], kind)["at"]
+            marks = np.zeros(places.max() + 1, bool)
+            marks[places] = True
+            yield seen | {"queries": np.packbits(marks).tobytes()}
+
     schema = pa.schema([("part", pa.int64()), ("node", pa.string()), ("queries", pa.binary())])
-    for _ in range(depth):
-        found = found.join(inner, "node", "left").mapInArrow(_each_row(visit, schema), "part bigint, node string, queries binary")
+    for level in range(1, depth + 1):
+        step = visit if best_path or level < depth else mark
+        # One row per inner node: broadcast, so that the queries on their many paths are not shuffled.
+        found = found.join(F.broadcast(inner), "node", "left").mapInArrow(_each_row(step, schema), "part bigint, node string, queries binary")
     return found
 
 
-def _scan(row: dict, k: int, width: int, longest: float, slack: float) -> Iterator[tuple[np.void, np.ndarray, np.ndarray]]:
-    """For each query at a page: itself, and the ids and products of its best rows there within its bound."""
-    queries = np.frombuffer(row["queries"], _asking(width))
-    page = np.frombuffer(b"".join(row["page"]), _rows(width))
+def _scan(queries: np.ndarray, rows: list[bytes], k: int, width: int, longest: float, slack: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query with rows within its bound at a page: its place, and the ids and products of the best of them."""
+    page = np.frombuffer(b"".join(rows), _rows(width))
     page = page[np.argsort(page["up"])]
     low = np.searchsorted(page["up"], (queries["up"] - queries["bound"]).min() - slack)
     high = np.searchsorted(page["up"], (queries["up"] + queries["bound"]).max() + slack, side="right")
@@ -195,14 +215,14 @@ def _scan(row: dict, k: int, width: int, longest: float, slack: float) -> Iterat
     vectors = page["v"][:, :-1]
     products = queries["v"][:, :-1] @ vectors.T
     squares = (queries["v"] ** 2).sum(axis=1)
-    least = (squares + longest - (queries["bound"] + slack) ** 2) / 2
-    for i, query in enumerate(queries):
-        hits = np.flatnonzero(products[i] >= least[i])
+    within = products >= ((squares + longest - (queries["bound"] + slack) ** 2) / 2)[:, None]
+    for i in np.flatnonzero(within.any(axis=1)).tolist():
+        query, hits = queries[i], np.flatnonzero(within[i])
         own = hits[page["id"][hits] == query["id"]]
         own = own[(vectors[own] == query["v"][:-1]).all(axis=1)]
         hits = hits[hits != own[0]] if len(own) else hits
         best = hits[np.argsort(-products[i][hits], kind="stable")[:k]]
-        yield query, page["id"][best], products[i][best]
+        yield i, page["id"][best], products[i][best]
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int, page_rows: int = PAGE_ROWS, fanout: int = FANOUT) -> DataFrame:
@@ -229,32 +249,54 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, page_rows: int
     gathered = lambda df: df.groupBy("part").agg(F.collect_list("rows").alias("r")).select("part", F.expr("aggregate(r, X'', (all, x) -> concat(all, x))").alias("queries"))
     asking = gathered(_as_blocks(asked, F.pmod(F.xxhash64("row"), F.lit(parts)), width, longest, _asking(width)))
 
+    def narrow(query: np.void, last: float) -> None:
+        """Lower the bound of a query whose k-th best product so far is ``last``."""
+        square = (query["v"] ** 2).sum() + longest - 2 * last
+        query["bound"] = min(query["bound"], max(square, 0) ** 0.5 + slack)
+
     def tighten(row: dict) -> Iterator[dict]:
         made = np.frombuffer(row["queries"], _asking(width)).copy()
-        for i, (query, ids, products) in enumerate(_scan(row, k, width, longest, slack)):
+        for i, ids, products in _scan(made.copy(), row["page"], k, width, longest, slack):
             if len(ids) == k:
-                square = (query["v"] ** 2).sum() + longest - 2 * products[-1]
-                made["bound"][i] = min(query["bound"], max(square, 0) ** 0.5 + slack)
+                narrow(made[i], products[-1])
         yield {"part": row["part"], "rows": made.tobytes()}
 
-    def answer(row: dict) -> Iterator[dict]:
-        found = [(query["row"], query["id"], ids, products) for query, ids, products in _scan(row, k, width, longest, slack) if len(ids)]
-        if found:
-            yield {
-                "row": [int(r) for r, _, ids, _ in found for _ in ids], "query_id": [int(q) for _, q, ids, _ in found for _ in ids],
-                "vec_id": np.concatenate([ids for _, _, ids, _ in found]).tolist(),
-                "score": np.concatenate([p for *_, p in found]).astype(np.int64).tolist(),
-            }
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best rows of each query over all pages of a task; what one page holds narrows the search in the next."""
+        blocks: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for i in range(len(batch)):
+                part, marks, rows, centre, asked = (batch.column(c)[i] for c in ("part", "queries", "page", "centre", "asked"))
+                if part.as_py() not in blocks:
+                    block = np.frombuffer(asked.as_py(), _asking(width)).copy()
+                    blocks[part.as_py()] = block, np.zeros((len(block), k), np.int64), np.full((len(block), k), -np.inf)
+                block, ids, products = blocks[part.as_py()]
+                places = np.flatnonzero(np.unpackbits(np.frombuffer(marks.as_py(), np.uint8)))
+                queries = block[places]
+                queries["up"] = _distances(queries["v"], np.frombuffer(centre.as_py(), _rows(width))["v"])[:, 0]
+                for j, new_ids, new_products in _scan(queries, rows.as_py(), k, width, longest, slack):
+                    at = places[j]
+                    all_ids, all_products = np.append(ids[at], new_ids), np.append(products[at], new_products)
+                    best = np.lexsort((all_ids, -all_products))[:k]
+                    ids[at], products[at] = all_ids[best], all_products[best]
+                    if products[at, -1] > -np.inf:
+                        narrow(block[at], products[at, -1])
+        for block, ids, products in blocks.values():
+            at, nth = np.nonzero(products > -np.inf)
+            found = block["row"][at], block["id"][at], ids[at, nth], products[at, nth].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["row", "query_id", "vec_id", "score"])
 
     near = _descend(asking, inner, depth, k, width, slack, best_path=True).join(pages, "node")
     block = pa.schema([("part", pa.int64()), ("rows", pa.binary())])
     bounded = stored(gathered(near.mapInArrow(_each_row(tighten, block), "part bigint, rows binary")), "search-bounds")
-    lists = pa.schema([(c, pa.list_(pa.int64())) for c in ("row", "query_id", "vec_id", "score")])
-    hits = (
-        _descend(bounded, inner, depth, k, width, slack, best_path=False).join(pages, "node")
-        .mapInArrow(_each_row(answer, lists), "row array<bigint>, query_id array<bigint>, vec_id array<bigint>, score array<bigint>")
-        .select(F.explode(F.arrays_zip("row", "query_id", "vec_id", "score")).alias("hit")).select("hit.*")
-    )
+    step = max(BROADCAST_BYTES // (QUERY_ROWS * _asking(width).itemsize), 1)
+    hits = None
+    for first in range(0, parts, step):
+        some = bounded.where(F.col("part").between(first, first + step - 1))
+        seen = _descend(some, inner, depth, k, width, slack, best_path=False).join(pages, "node")
+        asked_now = F.broadcast(some.withColumnRenamed("queries", "asked"))
+        found = seen.join(asked_now, "part").mapInArrow(answer, "row bigint, query_id bigint, vec_id bigint, score bigint")
+        hits = found if hits is None else hits.union(found)
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
