@@ -11,6 +11,7 @@ from txnrisk.plans import customers as C
 from txnrisk.plans import evaluation as EV
 from txnrisk.plans import features as FE
 from txnrisk.plans import profiling as P
+from txnrisk.sources import tables
 
 JOBS = [
     P.describe_numeric, P.describe_categorical, P.top_values, P.correlation_matrix, P.box_stats, P.outlier_counts,
@@ -48,6 +49,15 @@ def test_deduplication_is_a_hash_aggregate(spark, small_dir):
     assert "HashAggregate" in plan
 
 
+def test_repeats_are_looked_for_after_the_shuffle_by_key(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 1)], "TransactionId string, Amount int")
+    once = tables.distinct_transactions(rows)
+    before, exchange, below = _plan(once).partition("Exchange")
+    assert "HashAggregate" in before and exchange
+    assert "Aggregate" not in below and "Exchange" not in below
+    assert sorted(map(tuple, once.collect())) == [("a", 1), ("b", 2)]
+
+
 def _optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
